@@ -26,6 +26,25 @@ SPACE_CLASS = r"\t-\r\x{1c}-\x{1f}\x{85}\p{Z}"
 WORD_BOUNDARY = rf"(?:(?<=[{WORD_CLASS}])(?![{WORD_CLASS}])|(?<![{WORD_CLASS}])(?=[{WORD_CLASS}]))"
 
 
+_WORD_CHAR = re.compile(r"\w")
+
+
+def _boundary(pattern: str, i: int) -> str:
+    """``\\b`` at index ``i``: a one-sided test when a neighbour is known.
+
+    Before a literal word character the boundary only needs a non-word
+    character (or the start) behind; after one, a non-word character (or the
+    end) ahead.  Both are much cheaper than the general two-sided form.
+    """
+    after = pattern[i + 2 : i + 3]
+    before = pattern[i - 1 : i] if i > 0 and pattern[i - 2 : i - 1] != "\\" else ""
+    if after and _WORD_CHAR.match(after):
+        return f"(?<![{WORD_CLASS}])"
+    if before and _WORD_CHAR.match(before):
+        return f"(?![{WORD_CLASS}])"
+    return WORD_BOUNDARY
+
+
 def to_java(pattern: str, ignore_case: bool = False) -> str:
     """Translate one Python-dialect pattern to the equivalent Java pattern."""
     out: list[str] = []
@@ -37,7 +56,7 @@ def to_java(pattern: str, ignore_case: bool = False) -> str:
         if ch == "\\" and i + 1 < n:
             nxt = pattern[i + 1]
             if nxt == "b" and not in_class:
-                out.append(WORD_BOUNDARY)
+                out.append(_boundary(pattern, i))
             elif nxt == "s":
                 out.append(SPACE_CLASS if in_class else f"[{SPACE_CLASS}]")
             elif nxt == "d":
@@ -73,6 +92,33 @@ def to_java(pattern: str, ignore_case: bool = False) -> str:
     return f"(?iu){body}" if ignore_case else body
 
 
+def to_java_lowered(pattern: str) -> str | None:
+    """Case-sensitive Java pattern for a lower-case, ignore-case ``pattern``
+    to run on lower-cased text, with its literal prefix moved first.
+
+    ``\\bpython\\b`` becomes ``python(?<![W]python)(?![W])``: a pattern that
+    starts with a literal lets Java skip through the text with Boyer-Moore
+    instead of testing a lookbehind at every position.  Returns None when
+    the pattern has upper-case letters or no word-character prefix of two or
+    more characters after a leading ``\\b``.
+    """
+    if pattern != pattern.lower() or not pattern.startswith(r"\b"):
+        return None
+    lit = required_literal(pattern)
+    if len(lit) < 2 or not _WORD_CHAR.match(lit[0]):
+        return None
+    # Length of the literal in the source pattern, escapes included.
+    i, taken = 2, 0
+    while taken < len(lit):
+        i += 2 if pattern[i] == "\\" else 1
+        taken += 1
+    rest = to_java(pattern[i:]) if i < len(pattern) else ""
+    if rest.startswith(WORD_BOUNDARY) and _WORD_CHAR.match(lit[-1]):
+        rest = f"(?![{WORD_CLASS}])" + rest[len(WORD_BOUNDARY):]
+    quoted = re.sub(r"([.+#\-/&])", r"\\\1", lit)
+    return f"{quoted}(?<![{WORD_CLASS}]{quoted}){rest}"
+
+
 def alternation(patterns: list[str] | tuple[str, ...], ignore_case: bool) -> str:
     """One Java pattern that matches where any of ``patterns`` matches."""
     parts = [to_java(p) for p in patterns]

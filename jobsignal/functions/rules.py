@@ -10,7 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobsignal.functions.patterns import FOLD_SOURCE, FOLD_TARGET, alternation, required_literal, to_java
+from jobsignal.functions.patterns import (
+    FOLD_SOURCE,
+    FOLD_TARGET,
+    alternation,
+    required_literal,
+    to_java,
+    to_java_lowered,
+)
 from jobsignal.vocabulary import DEFAULT_VOCABULARY, Cascade, Vocabulary
 
 
@@ -22,12 +29,20 @@ def folded_lower(text: Column) -> Column:
 
 
 def _guarded_match(text: Column, lowered: Column, patterns: tuple[str, ...], ignore_case: bool) -> Column:
-    """True when any pattern matches; each checked behind a cheap literal test."""
+    """True when any pattern matches; each checked behind a cheap literal test.
+
+    Ignore-case patterns run case-sensitively on the folded, lower-cased text
+    where they allow it (see :func:`to_java_lowered`), which lets the regex
+    engine skip ahead to its literal.
+    """
     tests = []
     for p in patterns:
         lit = required_literal(p)
-        regex = F.lit(to_java(p, ignore_case=ignore_case))
-        hit = F.regexp_like(text, regex)
+        fast = to_java_lowered(p) if ignore_case else None
+        if fast is not None:
+            hit = F.regexp_like(lowered, F.lit(fast))
+        else:
+            hit = F.regexp_like(text, F.lit(to_java(p, ignore_case=ignore_case)))
         if lit:
             pre = lowered.contains(lit.lower()) if ignore_case else text.contains(lit)
             hit = pre & hit
@@ -38,9 +53,13 @@ def _guarded_match(text: Column, lowered: Column, patterns: tuple[str, ...], ign
     return out
 
 
-def skill_array(text: Column, vocab: Vocabulary = DEFAULT_VOCABULARY) -> Column:
-    """Skills found in ``text`` without the context-gated one, dictionary order."""
-    lowered = folded_lower(text)
+def skill_array(text: Column, vocab: Vocabulary = DEFAULT_VOCABULARY, lowered: Column | None = None) -> Column:
+    """Skills found in ``text`` without the context-gated one, dictionary order.
+
+    ``lowered`` is :func:`folded_lower` of ``text``; pass it as a column
+    computed once per row, since every skill's prefilter reads it.
+    """
+    lowered = folded_lower(text) if lowered is None else lowered
     hits = []
     for s in vocab.skills:
         if s.name == vocab.go.skill:
@@ -55,11 +74,13 @@ def skill_array(text: Column, vocab: Vocabulary = DEFAULT_VOCABULARY) -> Column:
     return F.array_compact(F.array(*hits))
 
 
-def gated_skill(text: Column, found: Column, vocab: Vocabulary = DEFAULT_VOCABULARY) -> Column:
+def gated_skill(text: Column, found: Column, vocab: Vocabulary = DEFAULT_VOCABULARY,
+                lowered: Column | None = None) -> Column:
     """Whether the context-gated skill (Go) counts: its unambiguous spelling,
     or its bare spelling together with one of its context skills."""
     go = vocab.go
-    unambiguous = folded_lower(text).contains("golang") & F.regexp_like(text, F.lit(to_java(go.unambiguous)))
+    lowered = folded_lower(text) if lowered is None else lowered
+    unambiguous = lowered.contains("golang") & F.regexp_like(text, F.lit(to_java(go.unambiguous)))
     bare = text.contains(go.skill) & F.regexp_like(text, F.lit(to_java(go.bare)))
     context = F.arrays_overlap(found, F.array(*[F.lit(s) for s in sorted(go.context_skills)]))
     return F.coalesce(unambiguous | (bare & context), F.lit(False))

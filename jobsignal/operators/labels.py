@@ -30,15 +30,17 @@ def with_skills(postings: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY, kee
     in the next, so the large match expression is evaluated once per row.
     """
     text = matching_text(F.col("title"), F.col("description_clean"), F.col("tags"), vocab.invisible_chars)
-    staged = postings.withColumn("matching_text", text).withColumn(
-        "_found", rules.skill_array(F.col("matching_text"), vocab)
+    staged = (
+        postings.withColumn("matching_text", text)
+        .withColumn("_folded", rules.folded_lower(F.col("matching_text")))
+        .withColumn("_found", rules.skill_array(F.col("matching_text"), vocab, lowered=F.col("_folded")))
     )
-    gated = rules.gated_skill(F.col("matching_text"), F.col("_found"), vocab)
+    gated = rules.gated_skill(F.col("matching_text"), F.col("_found"), vocab, lowered=F.col("_folded"))
     out = staged.withColumn(
         "skills",
         F.concat(F.col("_found"), F.when(gated, F.array(F.lit(vocab.go.skill))).otherwise(
             F.array().cast("array<string>"))),
-    ).drop("_found")
+    ).drop("_found", "_folded")
     return out if keep_text else out.drop("matching_text")
 
 

@@ -21,7 +21,7 @@ from jobsignal.operators import feeds, labels
 from jobsignal.plans.silver import (
     CLEANED_POSTING_COLUMNS,
     bronze_sightings,
-    labelled_postings,
+    silver_snapshot,
 )
 from jobsignal.session import configure
 from jobsignal.sources.tables import read_bronze
@@ -33,7 +33,7 @@ def _sightings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _labelled(spark: SparkSession, root: str, with_stages: bool = False) -> DataFrame:
-    return labelled_postings(_sightings(spark, root), DEFAULT_VOCABULARY, with_stages)
+    return silver_snapshot(configure(spark), root, DEFAULT_VOCABULARY)
 
 
 def _postings(spark: SparkSession, root: str) -> DataFrame:

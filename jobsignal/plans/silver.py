@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from jobsignal.operators.dedup import POSTING_COLUMNS, dedup_postings
 from jobsignal.operators.feeds import normalize_array_feed, normalize_paged_feed, union_feeds
 from jobsignal.operators.labels import with_labels, with_skills
-from jobsignal.sources.tables import read_bronze
+from jobsignal.sources.tables import BRONZE_TABLES, file_listing, read_bronze, scratch_root, snapshot, table_path
 from jobsignal.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 CLEANED_POSTING_COLUMNS = (*POSTING_COLUMNS, "domain", "broad_field")
@@ -46,3 +46,27 @@ def cleaned_postings(labelled: DataFrame, processed_at=None) -> DataFrame:
     stamped with one processing instant."""
     stamp = F.current_timestamp() if processed_at is None else F.lit(processed_at).cast("timestamp")
     return labelled.select(*CLEANED_POSTING_COLUMNS, stamp.alias("_silver_processed_at"))
+
+
+_SNAPSHOTS: dict[tuple, str] = {}
+
+
+def silver_snapshot(spark: SparkSession, root: str, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
+    """Labelled postings (with skills and deciding stages) of the Bronze
+    tables under ``root``, materialized once per Bronze version.
+
+    Every report reads this snapshot instead of re-running extraction: the
+    text rules run once per posting, filters on labels cannot be pushed back
+    into the rule expressions, and a lost executor recomputes from the
+    written files.  The snapshot lives in the session's shared checkpoint
+    folder and is keyed by the Bronze file listing and the vocabulary, so new
+    Bronze files or other rules give a new snapshot.
+    """
+    bronze = [table_path(root, t) for t in BRONZE_TABLES.values()]
+    key = (scratch_root(spark), root, file_listing(spark, bronze), vocab)
+    path = _SNAPSHOTS.get(key)
+    if path is None:
+        labelled = labelled_postings(bronze_sightings(spark, root), vocab, with_stages=True)
+        path = snapshot(labelled, spark, "silver")
+        _SNAPSHOTS[key] = path
+    return spark.read.parquet(path)

@@ -6,6 +6,7 @@ files).  Bronze has one table per feed.
 
 from __future__ import annotations
 
+import atexit
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,3 +75,51 @@ def materialize(df: DataFrame, spark: SparkSession, purpose: str) -> DataFrame:
     path = new_scratch_folder(spark, purpose)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def file_listing(spark: SparkSession, paths: list[str]) -> tuple[tuple[str, int, int], ...]:
+    """(path, length, modification time) of every file under ``paths``.
+
+    Identifies a version of the input: appending, replacing or touching a
+    file changes it.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            out.append((p, -1, -1))
+            continue
+        it = fs.listFiles(path, True)
+        while it.hasNext():
+            st = it.next()
+            out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(out))
+
+
+_CREATED: list[tuple[SparkSession, str]] = []
+
+
+def _remove_created() -> None:
+    """Delete the scratch folders this process wrote, and only those."""
+    for spark, path in _CREATED:
+        try:
+            jvm = spark.sparkContext._jvm
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+        except Exception:
+            pass
+
+
+atexit.register(_remove_created)
+
+
+def snapshot(df: DataFrame, spark: SparkSession, purpose: str) -> str:
+    """Write ``df`` to a new folder under the shared scratch root; the folder
+    is removed when this process exits."""
+    path = new_scratch_folder(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    _CREATED.append((spark, path))
+    return path
