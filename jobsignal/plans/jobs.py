@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from jobsignal.functions.parsing import epoch_to_timestamp as _epoch_col
 from jobsignal.functions.parsing import parse_tags as parse_tags_col
 from jobsignal.functions.text import clean_description as clean_description_col
-from jobsignal.operators import demand, reports
+from jobsignal.operators import analytics, demand, quality, reports, reviews
 from jobsignal.operators import dedup as dedup_ops
 from jobsignal.operators import feeds, labels
 from jobsignal.plans.silver import (
@@ -24,7 +24,7 @@ from jobsignal.plans.silver import (
     silver_snapshot,
 )
 from jobsignal.session import configure
-from jobsignal.sources.tables import read_bronze
+from jobsignal.sources.tables import read_bronze, read_table
 from jobsignal.vocabulary import DEFAULT_VOCABULARY
 
 
@@ -197,3 +197,96 @@ def field_skill_series(spark: SparkSession, root: str, n: int = 10) -> DataFrame
 
 def headline_metrics(spark: SparkSession, root: str) -> DataFrame:
     return reports.headline_metrics(_postings(spark, root), len(DEFAULT_VOCABULARY.skills))
+
+
+# -- Market analytics ---------------------------------------------------------
+
+def posting_content_changes(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.posting_content_changes(_sightings(spark, root))
+
+
+def daily_posting_flow(spark: SparkSession, root: str) -> DataFrame:
+    sightings = _sightings(spark, root)
+    return analytics.daily_posting_flow(sightings, dedup_ops.posting_recurrence(sightings))
+
+
+def domain_summary_by_feed(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.domain_summary_by_feed(_postings(spark, root))
+
+
+def skill_share_by_domain(spark: SparkSession, root: str) -> DataFrame:
+    labelled = _labelled(spark, root)
+    return analytics.skill_share_by_domain(
+        demand.skill_demand_by_domain(demand.mentions_with_labels(labelled)), demand.domain_summary(labelled))
+
+
+def skill_category_mix(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.skill_category_mix(_mentions(spark, root))
+
+
+def skill_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.skill_cooccurrence(_labelled(spark, root))
+
+
+def remote_share_by_domain(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.remote_share_by_domain(_postings(spark, root))
+
+
+def unclassified_title_counts(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.unclassified_title_counts(_postings(spark, root))
+
+
+def tag_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.tag_frequencies(_postings(spark, root))
+
+
+def top_companies_by_domain(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    return analytics.top_companies_by_domain(_postings(spark, root), n).select(
+        "domain", "company", "posting_count", F.col("rank").cast("int"))
+
+
+def active_skill_demand(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.active_skill_demand(_labelled(spark, root))
+
+
+def skill_demand_over_time(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.skill_demand_over_time(_labelled(spark, root))
+
+
+def posting_lifetime_stats(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.posting_lifetime_stats(_postings(spark, root))
+
+
+def cross_feed_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.cross_feed_duplicates(_postings(spark, root))
+
+
+def approx_distinct_postings(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_distinct_postings(_sightings(spark, root))
+
+
+def approx_posting_age_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_posting_age_quantiles(_postings(spark, root))
+
+
+# -- Reviews ------------------------------------------------------------------
+
+def review_consensus(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.review_consensus(read_table(configure(spark), root, "reviewed_labels"))
+
+
+def rule_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.rule_accuracy(read_table(configure(spark), root, "reviewed_labels"), _postings(spark, root))
+
+
+# -- Data quality ---------------------------------------------------------------
+
+def validate_bronze(spark: SparkSession, root: str) -> DataFrame:
+    configure(spark)
+    return quality.validate_bronze(read_bronze(spark, root, "remoteok"), feeds.ARRAY_FEED).unionByName(
+        quality.validate_bronze(read_bronze(spark, root, "arbeitnow"), feeds.PAGED_FEED))
+
+
+def quarantined_sightings(spark: SparkSession, root: str) -> DataFrame:
+    """Sightings that cannot form a posting, with the reason."""
+    return quality.split_quarantine(_sightings(spark, root))[1]
