@@ -42,7 +42,7 @@ SKILL_CASES = [
     ("", []),
     (None, []),
     ("PYTHON and \u017fpark", ["Python", "Spark"]),
-    ("KAFKA with the Kelvin K: Kafka", ["Kafka"]),
+    ("KAFKA with the Kelvin K: \u212aafka", ["Kafka"]),
 ]
 
 
