@@ -24,7 +24,8 @@ from jobsignal.plans.silver import (
     silver_snapshot,
 )
 from jobsignal.session import configure
-from jobsignal.sources.tables import read_bronze, read_table
+from jobsignal.plans import warehouse as warehouse_jobs
+from jobsignal.sources.tables import new_scratch_folder, read_bronze, read_table
 from jobsignal.vocabulary import DEFAULT_VOCABULARY
 
 
@@ -290,3 +291,35 @@ def validate_bronze(spark: SparkSession, root: str) -> DataFrame:
 def quarantined_sightings(spark: SparkSession, root: str) -> DataFrame:
     """Sightings that cannot form a posting, with the reason."""
     return quality.split_quarantine(_sightings(spark, root))[1]
+
+
+# -- Table-writing jobs ---------------------------------------------------------
+
+def _bronze_frames(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    configure(spark)
+    return read_bronze(spark, root, "remoteok"), read_bronze(spark, root, "arbeitnow")
+
+
+def build_silver(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Rebuild the Silver tables from all Bronze history under ``root`` into
+    ``warehouse`` (default: a new folder under the shared scratch root) and
+    return cleaned_postings as written, without the run stamp."""
+    target = warehouse or new_scratch_folder(configure(spark), "warehouse")
+    warehouse_jobs.build_silver(spark, *_bronze_frames(spark, root), target)
+    return read_table(spark, target, "cleaned_postings").select(*CLEANED_POSTING_COLUMNS)
+
+
+def build_gold(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Rebuild Silver, then the four Gold tables, and return Gold in long form."""
+    target = warehouse or new_scratch_folder(configure(spark), "warehouse")
+    warehouse_jobs.build_silver(spark, *_bronze_frames(spark, root), target)
+    warehouse_jobs.build_gold(spark, target)
+    return warehouse_jobs.gold_long_form(spark, target)
+
+
+def quarantine_bad_sightings(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Write the sightings that cannot form a posting to a side table and
+    return that table."""
+    target = warehouse or new_scratch_folder(configure(spark), "warehouse")
+    warehouse_jobs.quarantine_sightings(_sightings(spark, root), target)
+    return read_table(spark, target, "quarantined_sightings")
