@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from jobsignal.functions.parsing import epoch_to_timestamp as _epoch_col
 from jobsignal.functions.parsing import parse_tags as parse_tags_col
 from jobsignal.functions.text import clean_description as clean_description_col
-from jobsignal.operators import analytics, demand, quality, reports, reviews
+from jobsignal.operators import analytics, demand, quality, reports, reviews, similarity
 from jobsignal.operators import dedup as dedup_ops
 from jobsignal.operators import feeds, labels
 from jobsignal.plans.silver import (
@@ -323,3 +323,13 @@ def quarantine_bad_sightings(spark: SparkSession, root: str, warehouse: str | No
     target = warehouse or new_scratch_folder(configure(spark), "warehouse")
     warehouse_jobs.quarantine_sightings(_sightings(spark, root), target)
     return read_table(spark, target, "quarantined_sightings")
+
+
+# -- Near-duplicate descriptions ------------------------------------------------
+
+def near_duplicate_postings(spark: SparkSession, root: str) -> DataFrame:
+    return similarity.near_duplicate_counts(_postings(spark, root))
+
+
+def duplicate_posting_groups(spark: SparkSession, root: str) -> DataFrame:
+    return similarity.duplicate_groups(spark, _postings(spark, root))
