@@ -9,13 +9,14 @@ caller decides when to run it.  Jobs that write tables live in
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsignal.functions.parsing import epoch_to_timestamp as _epoch_col
 from jobsignal.functions.parsing import parse_tags as parse_tags_col
 from jobsignal.functions.text import clean_description as clean_description_col
-from jobsignal.operators import analytics, demand, quality, reports, reviews, similarity
+from jobsignal.operators import analytics, demand, learned, quality, report, reports, reviews, similarity, terms
 from jobsignal.operators import dedup as dedup_ops
 from jobsignal.operators import feeds, labels
 from jobsignal.plans.silver import (
@@ -333,3 +334,46 @@ def near_duplicate_postings(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_posting_groups(spark: SparkSession, root: str) -> DataFrame:
     return similarity.duplicate_groups(spark, _postings(spark, root))
+
+
+# -- Learned suggestions, dictionary growth, report -------------------------------
+
+def _suggest(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    cascade = getattr(DEFAULT_VOCABULARY, kind)
+    labelled = _labelled(spark, root)
+    rows = learned.training_rows(labelled, read_table(spark, root, "reviewed_labels"), kind, cascade)
+    # Fitting scans the training rows once per stage and per iteration:
+    # keep them in executor memory (spilling to disk) for the fit only.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if rows.select("label").distinct().limit(2).count() < 2:
+            # Nothing to tell apart: no suggestion can be made.
+            return spark.createDataFrame(
+                [], f"source string, job_id string, suggested_{kind} string, confidence double")
+        model = learned.train(rows)
+    finally:
+        rows.unpersist()
+    return learned.suggest(model, labelled, kind, cascade)
+
+
+def learned_domain_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Suggested domains for postings the rules leave uncategorized."""
+    return _suggest(spark, root, "domain")
+
+
+def learned_broad_field_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Suggested broad fields for postings the field rules send to Other."""
+    return _suggest(spark, root, "broad_field")
+
+
+def unknown_term_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return terms.unknown_term_candidates(_labelled(spark, root))
+
+
+def report_dataset(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Everything the published page shows, in one table; written as JSON
+    to ``output`` when given."""
+    data = report.report_dataset(spark, _labelled(spark, root))
+    if output:
+        data.coalesce(1).write.mode("overwrite").json(output)
+    return data
