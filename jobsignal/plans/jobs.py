@@ -104,12 +104,12 @@ def matching_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_skills(spark: SparkSession, root: str) -> DataFrame:
-    return labels.extract_skills(dedup_ops.dedup_postings(_sightings(spark, root)))
+    """Skills per posting, as extracted once into the Silver snapshot."""
+    return _labelled(spark, root).select("source", "job_id", "skills")
 
 
 def posting_skills(spark: SparkSession, root: str) -> DataFrame:
-    postings = dedup_ops.dedup_postings(_sightings(spark, root))
-    return labels.posting_skills(labels.with_skills(postings))
+    return labels.posting_skills(_labelled(spark, root))
 
 
 def classify_domain(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from jobsignal.operators.dedup import POSTING_COLUMNS, dedup_postings
 from jobsignal.operators.feeds import normalize_array_feed, normalize_paged_feed, union_feeds
 from jobsignal.operators.labels import with_labels, with_skills
-from jobsignal.sources.tables import BRONZE_TABLES, file_listing, read_bronze, scratch_root, snapshot, table_path
+from jobsignal.sources.tables import BRONZE_TABLES, read_bronze, scratch_root, snapshot, table_path, table_version
 from jobsignal.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 CLEANED_POSTING_COLUMNS = (*POSTING_COLUMNS, "domain", "broad_field")
@@ -59,11 +59,11 @@ def silver_snapshot(spark: SparkSession, root: str, vocab: Vocabulary = DEFAULT_
     text rules run once per posting, filters on labels cannot be pushed back
     into the rule expressions, and a lost executor recomputes from the
     written files.  The snapshot lives in the session's shared checkpoint
-    folder and is keyed by the Bronze file listing and the vocabulary, so new
+    folder and is keyed by the Bronze tables' version and the vocabulary, so new
     Bronze files or other rules give a new snapshot.
     """
     bronze = [table_path(root, t) for t in BRONZE_TABLES.values()]
-    key = (scratch_root(spark), root, file_listing(spark, bronze), vocab)
+    key = (scratch_root(spark), root, table_version(spark, bronze), vocab)
     path = _SNAPSHOTS.get(key)
     if path is None:
         labelled = labelled_postings(bronze_sightings(spark, root), vocab, with_stages=True)

@@ -77,11 +77,12 @@ def materialize(df: DataFrame, spark: SparkSession, purpose: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def file_listing(spark: SparkSession, paths: list[str]) -> tuple[tuple[str, int, int], ...]:
-    """(path, length, modification time) of every file under ``paths``.
+def table_version(spark: SparkSession, paths: list[str]) -> tuple[tuple[str, int, int, int], ...]:
+    """A cheap identity of the current contents of ``paths``.
 
-    Identifies a version of the input: appending, replacing or touching a
-    file changes it.
+    Per path: total length, number of files and the modification time, from
+    one content summary and one status call; appending, replacing or
+    removing a file changes it without listing every file from the driver.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -90,13 +91,11 @@ def file_listing(spark: SparkSession, paths: list[str]) -> tuple[tuple[str, int,
         path = jvm.org.apache.hadoop.fs.Path(p)
         fs = path.getFileSystem(conf)
         if not fs.exists(path):
-            out.append((p, -1, -1))
+            out.append((p, -1, -1, -1))
             continue
-        it = fs.listFiles(path, True)
-        while it.hasNext():
-            st = it.next()
-            out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
-    return tuple(sorted(out))
+        summary = fs.getContentSummary(path)
+        out.append((p, summary.getLength(), summary.getFileCount(), fs.getFileStatus(path).getModificationTime()))
+    return tuple(out)
 
 
 _CREATED: list[tuple[SparkSession, str]] = []
