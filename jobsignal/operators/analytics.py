@@ -19,26 +19,29 @@ from jobsignal.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 def posting_content_changes(sightings: DataFrame) -> DataFrame:
     """Postings whose content differs between sightings, and which fields.
 
-    Distinct values are counted null-safely (null is a value) by first
-    reducing to distinct versions per posting, so the count never holds more
-    than one row per version.
+    A version is a distinct combination of the content columns (nulls equal
+    to nulls).  Versions and fields are compared by SHA-256 digests, so the
+    shuffles carry 32-byte keys instead of descriptions; a null field has its
+    own marker, so null counts as a value.
     """
     content = ["title", "company", "location", "url", "description", "tags", "remote", "posted_at"]
-    versions = keyed_sightings(sightings).select(*KEY_COLUMNS, *content).dropDuplicates()
 
-    def changed(c: str) -> F.Column:
-        # More than one distinct value, null counted as a value: two non-null
-        # values differ, or nulls and non-nulls are mixed.
-        non_null = F.count(F.col(c))
-        return F.coalesce(F.min(c) != F.max(c), F.lit(False)) | ((non_null > 0) & (non_null < F.count("*")))
+    def digest(c: str) -> F.Column:
+        return F.coalesce(F.sha2(F.col(c), 256), F.lit("null"))
 
+    versions = keyed_sightings(sightings).select(
+        *KEY_COLUMNS,
+        F.sha2(F.to_json(F.struct(*content)), 256).alias("_version"),
+        digest("title").alias("_title"), digest("company").alias("_company"),
+        digest("description").alias("_description"),
+    ).dropDuplicates([*KEY_COLUMNS, "_version"])
     return (
         versions.groupBy(*KEY_COLUMNS)
         .agg(
             F.count("*").alias("versions"),
-            changed("title").alias("title_changed"),
-            changed("company").alias("company_changed"),
-            changed("description").alias("description_changed"),
+            (F.min("_title") != F.max("_title")).alias("title_changed"),
+            (F.min("_company") != F.max("_company")).alias("company_changed"),
+            (F.min("_description") != F.max("_description")).alias("description_changed"),
         )
         .where(F.col("versions") >= 2)
     )

@@ -29,7 +29,7 @@ def validate_bronze(bronze: DataFrame, m: FeedMapping) -> DataFrame:
     """Rows failing each of the nine checks in one feed's Bronze table.
 
     Eight checks are counters of one pass; repeated rows need a grouping on
-    every column (all copies beyond the first count).  All nine checks are
+    the whole row (all copies beyond the first count).  All nine checks are
     reported, zeros included.
     """
     idc, title, desc, tags, epoch = (F.col(m.id), F.col(m.title), F.col("description"), F.col("tags"),
@@ -45,8 +45,12 @@ def validate_bronze(bronze: DataFrame, m: FeedMapping) -> DataFrame:
         F.count_if(desc.isNull() | (desc == F.lit(""))).alias("null_description"),
         F.count_if(late).alias("late_load"),
     )
+    # Identical rows share a digest of their full JSON form (null fields are
+    # omitted by name, so equal rows and only equal rows match); grouping on
+    # the 32-byte digest shuffles no row content.
+    digest = F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in bronze.columns])), 256)
     repeats = (
-        bronze.groupBy(*bronze.columns).agg(F.count("*").alias("copies"))
+        bronze.groupBy(digest.alias("_row")).agg(F.count("*").alias("copies"))
         .agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("long").alias("repeated_row"))
     )
 
