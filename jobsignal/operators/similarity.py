@@ -17,7 +17,8 @@ The links are found exactly, without comparing all pairs:
 3. Each candidate is verified with the exact intersection size.
 
 Groups are the connected components of the links, found by iterative
-min-label propagation over the set graph; lineage is cut every round.
+min-label propagation over the set graph; each round's labels are written
+to the shared scratch folder, which cuts lineage.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobsignal.operators.feeds import KEY_COLUMNS
+from jobsignal.sources.tables import snapshot
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -95,10 +97,28 @@ def set_links(distinct: DataFrame, t: float = THRESHOLD) -> DataFrame:
     return pairs.where(inter * den >= union * num).select("a", "b")
 
 
-def near_duplicate_counts(postings: DataFrame, t: float = THRESHOLD) -> DataFrame:
+def _written(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    # Computed once and read back: later steps read it several times.
+    return spark.read.parquet(snapshot(df, spark, purpose))
+
+
+def shingled(spark: SparkSession, postings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(members, distinct sets), both read from written tables.
+
+    The shingle arrays are written before anything filters or joins on
+    them: otherwise Catalyst may push an inferred filter below the shingling
+    projection and inline the word list into the shingle lambda, re-running
+    word extraction once per shingle.
+    """
+    sets = _written(spark, shingle_sets(postings), "shingles")
+    members, distinct = collapse_identical(sets)
+    return members, _written(spark, distinct, "shingle-sets")
+
+
+def near_duplicate_counts(spark: SparkSession, postings: DataFrame, t: float = THRESHOLD) -> DataFrame:
     """For each posting with shingles, how many other postings are its near
     duplicates: copies of its own set plus the members of linked sets."""
-    members, distinct = collapse_identical(shingle_sets(postings))
+    members, distinct = shingled(spark, postings)
     links = set_links(distinct, t)
     both_ways = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     linked = both_ways.join(distinct.select(F.col("set_id").alias("b"), "m"), "b").groupBy("a").agg(
@@ -110,14 +130,14 @@ def near_duplicate_counts(postings: DataFrame, t: float = THRESHOLD) -> DataFram
 
 def _propagate(spark: SparkSession, labels: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Min-label propagation until no label changes; each round's labels are
-    checkpointed to cut lineage."""
+    written to the shared scratch folder to cut lineage."""
     for _ in range(max_rounds):
         incoming = edges.join(labels.select(F.col("set_id").alias("a"), F.col("label").alias("la")), "a").select(
             F.col("b").alias("set_id"), F.col("la").alias("cand"))
         best = incoming.groupBy("set_id").agg(F.min("cand").alias("cand"))
         updated = labels.join(best, "set_id", "left").select(
             "set_id", F.least("label", F.coalesce("cand", "label")).alias("label"), F.col("label").alias("old"))
-        updated = updated.checkpoint()
+        updated = _written(spark, updated, "labels")
         if updated.where(F.col("label") != F.col("old")).limit(1).count() == 0:
             return updated.select("set_id", "label")
         labels = updated.select("set_id", "label")
@@ -127,10 +147,10 @@ def _propagate(spark: SparkSession, labels: DataFrame, edges: DataFrame, max_rou
 def duplicate_groups(spark: SparkSession, postings: DataFrame, t: float = THRESHOLD) -> DataFrame:
     """Postings in groups of two or more linked by near-identical
     descriptions (transitively), with the group's least member and size."""
-    members, distinct = collapse_identical(shingle_sets(postings))
+    members, distinct = shingled(spark, postings)
     links = set_links(distinct, t)
     # Written once: every propagation round reads the edges again.
-    edges = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
+    edges = _written(spark, links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))), "edges")
     linked_ids = edges.select(F.col("a").alias("set_id")).distinct()
     # Only sets with links take part in propagation; the rest keep their own label.
     start = distinct.join(linked_ids, "set_id", "left_semi").select("set_id", F.col("least").alias("label"))

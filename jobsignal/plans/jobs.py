@@ -329,7 +329,7 @@ def quarantine_bad_sightings(spark: SparkSession, root: str, warehouse: str | No
 # -- Near-duplicate descriptions ------------------------------------------------
 
 def near_duplicate_postings(spark: SparkSession, root: str) -> DataFrame:
-    return similarity.near_duplicate_counts(_postings(spark, root))
+    return similarity.near_duplicate_counts(spark, _postings(spark, root))
 
 
 def duplicate_posting_groups(spark: SparkSession, root: str) -> DataFrame:
