@@ -35,8 +35,10 @@ def unknown_term_candidates(labelled: DataFrame, min_postings: int = 2,
         "source", "job_id", "domain",
         F.array_distinct(F.regexp_extract_all(text, F.lit(WORD), 0)).alias("w"),
     )
-    mentions = words.select("source", "job_id", "domain", F.explode("w").alias("term")).where(
-        F.col("term").rlike(TOOL_LIKE))
+    # explode_outer with a null filter: a plain explode would make Catalyst
+    # add an inferred filter that extracts the words a second time.
+    mentions = words.select("source", "job_id", "domain", F.explode_outer("w").alias("term")).where(
+        F.col("term").isNotNull() & F.col("term").rlike(TOOL_LIKE))
     counts = mentions.groupBy("term").agg(
         F.count("*").alias("posting_count"),
         F.count_distinct("source").cast("int").alias("sources"),
