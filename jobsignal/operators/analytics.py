@@ -232,3 +232,33 @@ def approx_posting_age_quantiles(postings: DataFrame, accuracy: int = 10000) ->
         F.percentile_approx("age_days", 0.5, accuracy).cast("int").alias("p50_age_days"),
         F.percentile_approx("age_days", 0.9, accuracy).cast("int").alias("p90_age_days"),
     )
+
+
+def skill_demand_by_feed(labelled: DataFrame) -> DataFrame:
+    """Skill demand per feed and domain with the share of the feed's domain
+    postings that mention the skill, to tell board effects from market
+    effects."""
+    postings = labelled.groupBy("source", "domain").agg(F.count("*").alias("postings"))
+    mentions = (
+        labelled.select("source", "domain", F.explode_outer("skills").alias("skill"))
+        .where(F.col("skill").isNotNull())
+        .groupBy("source", "domain", "skill").agg(F.count("*").alias("mention_count"))
+    )
+    return mentions.join(postings, ["source", "domain"], "inner").select(
+        "source", "domain", "skill", "mention_count", "postings",
+        (F.col("mention_count") / F.col("postings")).alias("share"),
+    )
+
+
+def weekly_label_share(labelled: DataFrame) -> DataFrame:
+    """Per first-seen week, each label's postings and share of the week, for
+    both label kinds; a label whose share drifts shows where rules lag."""
+    week = F.date_trunc("week", F.col("first_seen_ingestion_date")).cast("date")
+    kinds = F.array(
+        F.struct(F.lit("domain").alias("label_kind"), F.col("domain").alias("label")),
+        F.struct(F.lit("broad_field").alias("label_kind"), F.col("broad_field").alias("label")),
+    )
+    counts = labelled.select(week.alias("week_start"), F.inline(kinds)).groupBy(
+        "week_start", "label_kind", "label").agg(F.count("*").alias("postings"))
+    total = F.sum("postings").over(Window.partitionBy("week_start", "label_kind"))
+    return counts.withColumn("share", F.col("postings") / total)

@@ -377,3 +377,11 @@ def report_dataset(spark: SparkSession, root: str, output: str | None = None) ->
     if output:
         data.coalesce(1).write.mode("overwrite").json(output)
     return data
+
+
+def skill_demand_by_feed(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.skill_demand_by_feed(_labelled(spark, root))
+
+
+def weekly_label_share(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.weekly_label_share(_labelled(spark, root))

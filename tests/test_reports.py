@@ -161,3 +161,16 @@ def test_review_consensus_and_accuracy(spark, sf001):
         assert r.agreed <= min(r.reviewed, r.predicted)
         if r.predicted:
             assert abs(r.precision - r.agreed / r.predicted) < 1e-12
+
+
+def test_added_feed_and_weekly_views(spark, sf001):
+    by_feed = jobs.skill_demand_by_feed(spark, sf001)
+    by_domain = {(r.domain, r.skill): r.mention_count for r in jobs.skill_demand_by_domain(spark, sf001).collect()}
+    summed = by_feed.groupBy("domain", "skill").agg(F.sum("mention_count").alias("n")).collect()
+    assert {(r.domain, r.skill): r.n for r in summed} == by_domain
+    assert by_feed.where((F.col("share") <= 0) | (F.col("share") > 1)).count() == 0
+    weekly = jobs.weekly_label_share(spark, sf001)
+    sums = weekly.groupBy("week_start", "label_kind").agg(F.sum("share").alias("s")).collect()
+    assert all(abs(r.s - 1.0) < 1e-9 for r in sums)
+    total = weekly.where(F.col("label_kind") == "domain").agg(F.sum("postings")).first()[0]
+    assert total == jobs.cleaned_postings(spark, sf001).count()
