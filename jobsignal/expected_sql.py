@@ -1,4 +1,4 @@
-"""Reference SQL that states what some queries return, for checking them.
+"""SQL statements of what some queries return, used to check them.
 
 Each statement is plain SQL over the tables by name (DuckDB dialect) and
 lives in a ``.sql`` file beside the operator it describes.
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-REFERENCE_SQL = {
+EXPECTED_SQL = {
     "posting_recurrence": ("jobsignal.operators", "posting_recurrence.sql"),
     "daily_posting_flow": ("jobsignal.operators", "daily_posting_flow.sql"),
     "posting_content_changes": ("jobsignal.operators", "posting_content_changes.sql"),
@@ -17,6 +17,6 @@ REFERENCE_SQL = {
 }
 
 
-def reference_sql(name: str) -> str:
-    package, filename = REFERENCE_SQL[name]
+def expected_sql(name: str) -> str:
+    package, filename = EXPECTED_SQL[name]
     return resources.files(package).joinpath(filename).read_text(encoding="utf-8")

@@ -1,4 +1,4 @@
-"""Queries compared with their reference SQL, run by DuckDB on the same tables."""
+"""Queries compared with their SQL statement, run by DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from jobsignal.plans import ingest_job, jobs
-from jobsignal.reference_sql import REFERENCE_SQL, reference_sql
+from jobsignal.expected_sql import EXPECTED_SQL, expected_sql
 
 TABLES = ("array_sightings", "paged_sightings", "landing_lines", "feed_pulls", "reviewed_labels")
 JOBS = {
@@ -41,9 +41,9 @@ def _duck(folder: str, sql: str, columns: list[str]):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_matches_reference_sql(spark, name, scale):
+@pytest.mark.parametrize("name", sorted(EXPECTED_SQL))
+def test_matches_sql_statement(spark, name, scale):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     df = JOBS[name](spark, folder)
     got = sorted(repr(tuple(_norm(v) for v in r)) for r in df.collect())
-    assert got == _duck(folder, reference_sql(name), df.columns)
+    assert got == _duck(folder, expected_sql(name), df.columns)
