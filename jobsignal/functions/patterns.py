@@ -187,8 +187,3 @@ def _fold_to_ascii_letters() -> tuple[str, str]:
 
 
 FOLD_SOURCE, FOLD_TARGET = _fold_to_ascii_letters()
-
-
-def python_regex(pattern: str, ignore_case: bool = False) -> re.Pattern:
-    """The pattern compiled by Python itself, for tests and small checks."""
-    return re.compile(pattern, re.IGNORECASE if ignore_case else 0)

@@ -62,9 +62,6 @@ def validate_bronze(bronze: DataFrame, m: FeedMapping) -> DataFrame:
     return long(counters, [c for c in CHECKS if c != "repeated_row"]).unionByName(long(repeats, ["repeated_row"]))
 
 
-QUARANTINE_COLUMNS = ("source", "reason", "title", "ingestion_date", "_bronze_ingested_at", "_source_file")
-
-
 def quarantine_reason(job_id: Column) -> Column:
     """Why a sighting cannot form a posting, or null when it can."""
     return F.when(job_id.isNull(), F.lit("null_id")).when(is_blank(job_id), F.lit("blank_id"))

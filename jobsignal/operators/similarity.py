@@ -23,7 +23,6 @@ to the shared scratch folder, which cuts lineage.
 
 from __future__ import annotations
 
-import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -164,8 +163,3 @@ def duplicate_groups(spark: SparkSession, postings: DataFrame, t: float = THRESH
         F.col("label.source").alias("group_source"), F.col("label.job_id").alias("group_job_id"),
         F.col("group_size").cast("long"),
     )
-
-
-def prefix_length(n: int, t: float = THRESHOLD) -> int:
-    num, den = _ratio(t)
-    return n - math.ceil(Fraction(num * n, den)) + 1

@@ -28,3 +28,24 @@ def local_session(app: str = "jobsignal", cores: str = "*", shuffle_partitions:
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
+
+
+def scale_settings(input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings for a cluster run over ``input_bytes`` of Bronze.
+
+    Shuffle partitions are sized so each initial partition holds about
+    ``target_partition_bytes``; adaptive execution then coalesces small ones
+    and splits skewed ones.  The Arrow batch size keeps the entity-decoding
+    UDF's batches small, since one description can be 12 KB or more.
+    """
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+    }

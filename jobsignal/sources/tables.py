@@ -66,17 +66,6 @@ def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, spark: SparkSession, purpose: str) -> DataFrame:
-    """Write ``df`` once to shared storage and read it back.
-
-    Cuts lineage so several outputs come from one snapshot and a lost
-    executor recomputes from the written files, not from the whole plan.
-    """
-    path = new_scratch_folder(spark, purpose)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 def table_version(spark: SparkSession, paths: list[str]) -> tuple[tuple[str, int, int, int], ...]:
     """A cheap identity of the current contents of ``paths``.
 
