@@ -46,7 +46,7 @@ def training_rows(labelled: DataFrame, reviews: DataFrame, kind: str, cascade: C
     ).where(F.col("label").isNotNull())
 
 
-def label_pipeline(num_features: int = 1 << 16, max_iter: int = 30, reg: float = 0.01) -> Pipeline:
+def label_pipeline(num_features: int = 1 << 16, max_iter: int = 20, reg: float = 0.01) -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="label", outputCol="y", handleInvalid="skip"),
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
@@ -56,7 +56,7 @@ def label_pipeline(num_features: int = 1 << 16, max_iter: int = 30, reg: float =
         HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
         LogisticRegression(featuresCol="features", labelCol="y", weightCol="weight", maxIter=max_iter,
-                           regParam=reg, family="multinomial"),
+                           regParam=reg, family="multinomial", tol=1e-4),
     ])
 
 
@@ -79,3 +79,35 @@ def suggest(model: PipelineModel, labelled: DataFrame, kind: str, cascade: Casca
         *KEY_COLUMNS, F.col("suggested").alias(f"suggested_{kind}"),
         F.array_max(vector_to_array("probability")).alias("confidence"),
     )
+
+
+def held_out_accuracy(rows: DataFrame, kind: str, folds: int = 3, **params) -> DataFrame:
+    """Per label, precision and recall of suggestions on postings held out
+    of training: rows are split into ``folds`` by a hash of the posting key,
+    one model is trained per fold on the others and scores its fold."""
+    keyed = rows.withColumn("_fold", F.pmod(F.xxhash64(*KEY_COLUMNS), F.lit(folds)))
+    scored = None
+    for k in range(folds):
+        train_rows = keyed.where(F.col("_fold") != k)
+        if train_rows.select("label").distinct().limit(2).count() < 2:
+            continue
+        part = train(train_rows, **params).transform(keyed.where(F.col("_fold") == k)).select(
+            "label", "suggested")
+        scored = part if scored is None else scored.unionByName(part)
+    if scored is None:
+        return rows.sparkSession.createDataFrame(
+            [], "label_kind string, label string, reviewed bigint, predicted bigint, agreed bigint, "
+                "precision double, recall double")
+    truth = scored.groupBy("label").agg(F.count("*").alias("reviewed"),
+                                        F.count_if(F.col("label") == F.col("suggested")).alias("agreed"))
+    guessed = scored.groupBy(F.col("suggested").alias("label")).agg(F.count("*").alias("predicted"))
+    both = truth.join(guessed, "label", "full_outer")
+    reviewed = F.coalesce("reviewed", F.lit(0).cast("long"))
+    predicted = F.coalesce("predicted", F.lit(0).cast("long"))
+    agreed = F.coalesce("agreed", F.lit(0).cast("long"))
+    return both.select(
+        F.lit(kind).alias("label_kind"), "label", reviewed.alias("reviewed"), predicted.alias("predicted"),
+        agreed.alias("agreed"),
+        F.when(predicted > 0, agreed / predicted).alias("precision"),
+        F.when(reviewed > 0, agreed / reviewed).alias("recall"),
+    )

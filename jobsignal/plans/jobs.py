@@ -26,7 +26,7 @@ from jobsignal.plans.silver import (
 )
 from jobsignal.session import configure
 from jobsignal.plans import warehouse as warehouse_jobs
-from jobsignal.sources.tables import new_scratch_folder, read_bronze, read_table
+from jobsignal.sources.tables import new_scratch_folder, read_bronze, read_table, snapshot
 from jobsignal.vocabulary import DEFAULT_VOCABULARY
 
 
@@ -385,3 +385,25 @@ def skill_demand_by_feed(spark: SparkSession, root: str) -> DataFrame:
 
 def weekly_label_share(spark: SparkSession, root: str) -> DataFrame:
     return analytics.weekly_label_share(_labelled(spark, root))
+
+
+def learned_label_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out precision and recall of the learned suggestions, per label
+    kind and label, so a team can judge them before acting on them."""
+    labelled = _labelled(spark, root)
+    reviews = read_table(spark, root, "reviewed_labels")
+    parts = []
+    for kind in ("domain", "broad_field"):
+        cascade = getattr(DEFAULT_VOCABULARY, kind)
+        rows = learned.training_rows(labelled, reviews, kind, cascade)
+        parts.append(_written_rows(spark, rows, kind))
+    out = None
+    for kind, rows in zip(("domain", "broad_field"), parts):
+        acc = learned.held_out_accuracy(rows, kind)
+        out = acc if out is None else out.unionByName(acc)
+    return out
+
+
+def _written_rows(spark: SparkSession, rows: DataFrame, kind: str) -> DataFrame:
+    # Every fold reads the training rows again: write them once.
+    return spark.read.parquet(snapshot(rows, spark, f"training-{kind}"))

@@ -36,7 +36,8 @@ def scale_settings(input_bytes: int, target_partition_bytes: int = 256 << 20) ->
     Shuffle partitions are sized so each initial partition holds about
     ``target_partition_bytes``; adaptive execution then coalesces small ones
     and splits skewed ones.  The Arrow batch size keeps the entity-decoding
-    UDF's batches small, since one description can be 12 KB or more.
+    UDF's batches small, since one description can be 12 KB or more; alert
+    state lives in RocksDB rather than executor memory.
     """
     partitions = max(200, -(-input_bytes // target_partition_bytes))
     return {
@@ -48,4 +49,6 @@ def scale_settings(input_bytes: int, target_partition_bytes: int = 256 << 20) ->
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
         "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
