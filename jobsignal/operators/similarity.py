@@ -128,18 +128,28 @@ def near_duplicate_counts(spark: SparkSession, postings: DataFrame, t: float = T
 
 
 def _propagate(spark: SparkSession, labels: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Min-label propagation until no label changes; each round's labels are
-    written to the shared scratch folder to cut lineage."""
+    """Connected components by min-label propagation with pointer jumping.
+
+    Vertices are identified by their own least member key, so a label is
+    also a vertex.  Each round a vertex takes the least label among its
+    neighbours, then the label of its label (pointer jumping), which halves
+    label chains and needs far fewer rounds than the graph's diameter.
+    Each round's labels are written to the shared scratch folder, cutting
+    lineage.
+    """
     for _ in range(max_rounds):
-        incoming = edges.join(labels.select(F.col("set_id").alias("a"), F.col("label").alias("la")), "a").select(
-            F.col("b").alias("set_id"), F.col("la").alias("cand"))
-        best = incoming.groupBy("set_id").agg(F.min("cand").alias("cand"))
-        updated = labels.join(best, "set_id", "left").select(
-            "set_id", F.least("label", F.coalesce("cand", "label")).alias("label"), F.col("label").alias("old"))
-        updated = _written(spark, updated, "labels")
+        incoming = edges.join(labels.select(F.col("vid").alias("a"), F.col("label").alias("la")), "a").select(
+            F.col("b").alias("vid"), F.col("la").alias("cand"))
+        best = incoming.groupBy("vid").agg(F.min("cand").alias("cand"))
+        hooked = labels.join(best, "vid", "left").select(
+            "vid", F.least("label", F.coalesce("cand", "label")).alias("label"), F.col("label").alias("old"))
+        parent = hooked.select(F.col("vid").alias("label"), F.col("label").alias("grand"))
+        jumped = hooked.join(parent, "label", "left").select(
+            "vid", F.least("label", F.coalesce("grand", "label")).alias("label"), "old")
+        updated = _written(spark, jumped, "labels")
         if updated.where(F.col("label") != F.col("old")).limit(1).count() == 0:
-            return updated.select("set_id", "label")
-        labels = updated.select("set_id", "label")
+            return updated.select("vid", "label")
+        labels = updated.select("vid", "label")
     raise RuntimeError("label propagation did not converge")
 
 
@@ -148,14 +158,20 @@ def duplicate_groups(spark: SparkSession, postings: DataFrame, t: float = THRESH
     descriptions (transitively), with the group's least member and size."""
     members, distinct = shingled(spark, postings)
     links = set_links(distinct, t)
+    # Vertices are named by their set's least member key, unique per set.
+    vid = distinct.select("set_id", F.col("least").alias("vid"))
+    named = (
+        links.join(vid.withColumnRenamed("set_id", "a").withColumnRenamed("vid", "va"), "a")
+        .join(vid.withColumnRenamed("set_id", "b").withColumnRenamed("vid", "vb"), "b")
+        .select(F.col("va").alias("a"), F.col("vb").alias("b"))
+    )
     # Written once: every propagation round reads the edges again.
-    edges = _written(spark, links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))), "edges")
-    linked_ids = edges.select(F.col("a").alias("set_id")).distinct()
+    edges = _written(spark, named.unionByName(named.select(F.col("b").alias("a"), F.col("a").alias("b"))), "edges")
     # Only sets with links take part in propagation; the rest keep their own label.
-    start = distinct.join(linked_ids, "set_id", "left_semi").select("set_id", F.col("least").alias("label"))
+    start = edges.select(F.col("a").alias("vid")).distinct().withColumn("label", F.col("vid"))
     propagated = _propagate(spark, start, edges)
-    labels = distinct.select("set_id", "m", F.col("least").alias("own")).join(propagated, "set_id", "left").select(
-        "set_id", "m", F.coalesce("label", "own").alias("label"))
+    labels = vid.join(distinct.select("set_id", "m"), "set_id").join(propagated, "vid", "left").select(
+        "set_id", "m", F.coalesce("label", "vid").alias("label"))
     sizes = labels.groupBy("label").agg(F.sum("m").alias("group_size"))
     grouped = labels.join(sizes, "label").where(F.col("group_size") >= 2)
     return members.join(grouped, "set_id").select(
