@@ -375,7 +375,7 @@ def report_dataset(spark: SparkSession, root: str, output: str | None = None) ->
     to ``output`` when given."""
     data = report.report_dataset(spark, _labelled(spark, root))
     if output:
-        data.coalesce(1).write.mode("overwrite").json(output)
+        data.coalesce(1).write.mode("errorifexists").json(output)
     return data
 
 

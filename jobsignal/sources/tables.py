@@ -1,7 +1,8 @@
 """Reading and replacing tables stored as Parquet under a warehouse root.
 
-A table named ``t`` lives at ``<root>/t.parquet`` (a file or a folder of part
-files).  Bronze has one table per feed.
+An input table named ``t`` lives at ``<root>/t.parquet`` (a file or a folder
+of part files).  Tables this library writes live at ``<root>/t/`` as version
+folders with commit markers.  Bronze has one table per feed.
 """
 
 from __future__ import annotations
@@ -20,7 +21,16 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one table; Catalyst pushes column pruning and filters into the scan."""
+    """Scan one table; Catalyst pushes column pruning and filters into the scan.
+
+    A table written by :func:`overwrite_table` is read at its latest
+    committed version; any other table is the Parquet data at
+    ``<root>/<name>.parquet``.
+    """
+    folder = versioned_path(root, name)
+    version = latest_version(spark, folder)
+    if version is not None:
+        return spark.read.parquet(f"{folder}/{read_marker(spark, folder, version)}")
     return spark.read.parquet(table_path(root, name))
 
 
@@ -30,18 +40,77 @@ def read_bronze(spark: SparkSession, root: str, source: str) -> DataFrame:
     return read_table(spark, root, BRONZE_TABLES[source])
 
 
+def versioned_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def committed_versions(spark: SparkSession, folder: str) -> list[int]:
+    """Version numbers with a commit marker under ``folder/_committed``."""
+    p, fs = _fs(spark, folder.rstrip("/") + "/_committed")
+    if not fs.exists(p):
+        return []
+    return sorted(int(st.getPath().getName()) for st in fs.listStatus(p) if st.getPath().getName().isdigit())
+
+
+def latest_version(spark: SparkSession, folder: str) -> int | None:
+    versions = committed_versions(spark, folder)
+    return versions[-1] if versions else None
+
+
+def commit_version(spark: SparkSession, folder: str, version: int, payload: str = "") -> None:
+    """Create the commit marker of ``version``; readers see it from then on.
+
+    Markers are only ever created, never replaced, so a reader sees either
+    the previous version or the new one, never a partial write.
+    """
+    p, fs = _fs(spark, f"{folder.rstrip('/')}/_committed/{version:06d}")
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(payload, "utf-8"))
+    finally:
+        out.close()
+
+
+def read_marker(spark: SparkSession, folder: str, version: int) -> str:
+    p, fs = _fs(spark, f"{folder.rstrip('/')}/_committed/{version:06d}")
+    stream = fs.open(p)
+    try:
+        jvm = spark.sparkContext._jvm
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return "\n".join(iter(reader.readLine, None))
+    finally:
+        stream.close()
+
+
 def overwrite_table(df: DataFrame, root: str, name: str, partition_by: tuple[str, ...] = ()) -> str:
     """Replace a table's rows and schema.
 
-    Plain Parquet has no atomic swap: a reader during the write can see a
-    partial table, so a job must never overwrite a table the same plan reads.
+    The rows go to a new, uniquely named version folder, then a commit
+    marker naming it makes it the current version: readers switch
+    atomically, a failed attempt leaves only an uncommitted folder, and
+    nothing is deleted (older versions stay until a retention policy
+    removes them).
     """
-    path = table_path(root, name)
-    writer = df.write.mode("overwrite")
+    spark = spark_of(df)
+    folder = versioned_path(root, name)
+    version = (latest_version(spark, folder) or 0) + 1
+    child = f"v{version:06d}-{uuid.uuid4().hex[:12]}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+    writer.parquet(f"{folder}/{child}")
+    commit_version(spark, folder, version, child)
+    return f"{folder}/{child}"
+
+
+def spark_of(df: DataFrame) -> SparkSession:
+    return df.sparkSession
 
 
 def scratch_root(spark: SparkSession) -> str:
