@@ -4,7 +4,8 @@ Silver is a full recompute from all Bronze history: labelled postings are
 materialized once, and the three Silver tables are written from that one
 snapshot, so every posting_skills key exists in cleaned_postings.  Gold is a
 full recompute of four count tables from Silver.  Both replace rows and
-schema, and never write a table the same run reads.
+schema (as new committed versions) and never write a table the same run
+reads.
 """
 
 from __future__ import annotations
