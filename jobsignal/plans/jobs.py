@@ -407,3 +407,15 @@ def learned_label_accuracy(spark: SparkSession, root: str) -> DataFrame:
 def _written_rows(spark: SparkSession, rows: DataFrame, kind: str) -> DataFrame:
     # Every fold reads the training rows again: write them once.
     return spark.read.parquet(snapshot(rows, spark, f"training-{kind}"))
+
+
+def table_row_counts(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Rebuild Silver and Gold and report the row count of every table: the
+    two Bronze tables read and the seven tables written."""
+    target = warehouse or new_scratch_folder(configure(spark), "warehouse")
+    array_bronze, paged_bronze = _bronze_frames(spark, root)
+    silver = warehouse_jobs.build_silver(spark, array_bronze, paged_bronze, target)
+    counts = {"array_sightings": array_bronze.count(), "paged_sightings": paged_bronze.count()}
+    counts.update(silver.row_counts)
+    counts.update(warehouse_jobs.build_gold(spark, target))
+    return spark.createDataFrame(sorted(counts.items()), "table_name string, row_count long")
