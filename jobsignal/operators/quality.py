@@ -28,38 +28,38 @@ def is_blank(col: Column) -> Column:
 def validate_bronze(bronze: DataFrame, m: FeedMapping) -> DataFrame:
     """Rows failing each of the nine checks in one feed's Bronze table.
 
-    Eight checks are counters of one pass; repeated rows need a grouping on
-    the whole row (all copies beyond the first count).  All nine checks are
-    reported, zeros included.
+    One scan: every row gets its check flags and a SHA-256 digest of its
+    full JSON form (null fields are omitted by name, so equal rows and only
+    equal rows share a digest).  Rows are counted per digest with map-side
+    combining, so the shuffle carries a digest and a few flags, never row
+    content; identical rows share every flag, so flag totals are sums of
+    copies, and repeated rows are copies beyond the first.  All nine checks
+    are reported, zeros included.
     """
     idc, title, desc, tags, epoch = (F.col(m.id), F.col(m.title), F.col("description"), F.col("tags"),
                                      F.col(m.epoch))
-    late = F.datediff(F.to_date(F.col("_bronze_ingested_at")), F.col("ingestion_date")) > 1
-    counters = bronze.agg(
-        F.count_if(idc.isNull()).alias("null_id"),
-        F.count_if(is_blank(idc)).alias("blank_id"),
-        F.count_if(idc.isNotNull() & ~is_blank(idc) & (strip_space(idc) != idc)).alias("padded_id"),
-        F.count_if(tags.isNotNull() & parse_tags(tags).isNull()).alias("bad_tags"),
-        F.count_if(epoch.isNotNull() & epoch_to_timestamp(epoch).isNull()).alias("bad_epoch"),
-        F.count_if(title.isNull()).alias("null_title"),
-        F.count_if(desc.isNull() | (desc == F.lit(""))).alias("null_description"),
-        F.count_if(late).alias("late_load"),
-    )
-    # Identical rows share a digest of their full JSON form (null fields are
-    # omitted by name, so equal rows and only equal rows match); grouping on
-    # the 32-byte digest shuffles no row content.
+    flags = {
+        "null_id": idc.isNull(),
+        "blank_id": is_blank(idc),
+        "padded_id": idc.isNotNull() & ~is_blank(idc) & (strip_space(idc) != idc),
+        "bad_tags": tags.isNotNull() & parse_tags(tags).isNull(),
+        "bad_epoch": epoch.isNotNull() & epoch_to_timestamp(epoch).isNull(),
+        "null_title": title.isNull(),
+        "null_description": desc.isNull() | (desc == F.lit("")),
+        "late_load": F.datediff(F.to_date(F.col("_bronze_ingested_at")), F.col("ingestion_date")) > 1,
+    }
     digest = F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in bronze.columns])), 256)
-    repeats = (
-        bronze.groupBy(digest.alias("_row")).agg(F.count("*").alias("copies"))
-        .agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("long").alias("repeated_row"))
+    per_row = bronze.select(digest.alias("_row"), *[F.coalesce(v, F.lit(False)).alias(k) for k, v in flags.items()])
+    groups = per_row.groupBy("_row", *flags).agg(F.count("*").alias("copies"))
+    totals = groups.agg(
+        *[F.sum(F.when(F.col(k), F.col("copies")).otherwise(0)).alias(k) for k in flags],
+        F.sum(F.col("copies") - 1).alias("repeated_row"),
     )
-
-    def long(df: DataFrame, names: list[str]) -> DataFrame:
-        pairs = F.array(*[F.struct(F.lit(c).alias("check_name"), F.col(c).cast("long").alias("row_count"))
-                          for c in names])
-        return df.select(F.lit(m.source).alias("source"), F.inline(pairs))
-
-    return long(counters, [c for c in CHECKS if c != "repeated_row"]).unionByName(long(repeats, ["repeated_row"]))
+    pairs = F.array(*[
+        F.struct(F.lit(c).alias("check_name"), F.coalesce(F.col(c), F.lit(0)).cast("long").alias("row_count"))
+        for c in CHECKS
+    ])
+    return totals.select(F.lit(m.source).alias("source"), F.inline(pairs))
 
 
 def quarantine_reason(job_id: Column) -> Column:
