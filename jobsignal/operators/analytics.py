@@ -47,25 +47,26 @@ def posting_content_changes(sightings: DataFrame) -> DataFrame:
     )
 
 
-def daily_posting_flow(sightings: DataFrame, recurrence: DataFrame) -> DataFrame:
-    """Per feed and date: postings seen, first seen and last seen that date."""
-    seen = (
-        keyed_sightings(sightings).select("source", "job_id", "ingestion_date").dropDuplicates()
-        .groupBy("source", "ingestion_date").agg(F.count("*").alias("seen"))
+def daily_posting_flow(sightings: DataFrame) -> DataFrame:
+    """Per feed and date: postings seen, first seen and last seen that date.
+
+    One pipeline over one scan: distinct (posting, date) pairs; each pair
+    learns its posting's first and last date from a window per posting (at
+    most one row per date, so bounded by the calendar); then one grouping
+    per (feed, date) counts the pairs, the pairs on their posting's first
+    date and those on its last date.
+    """
+    pairs = keyed_sightings(sightings).select("source", "job_id", "ingestion_date").dropDuplicates()
+    posting = Window.partitionBy("source", "job_id")
+    spans = pairs.select(
+        "source", "ingestion_date",
+        (F.col("ingestion_date") == F.min("ingestion_date").over(posting)).alias("is_first"),
+        (F.col("ingestion_date") == F.max("ingestion_date").over(posting)).alias("is_last"),
     )
-    new = recurrence.groupBy("source", F.col("first_seen_ingestion_date").alias("ingestion_date")).agg(
-        F.count("*").alias("new"))
-    last = recurrence.groupBy("source", F.col("last_seen_ingestion_date").alias("ingestion_date")).agg(
-        F.count("*").alias("last_seen"))
-    # Each side has one row per (source, date): the joins are key-to-key.
-    return (
-        seen.join(new, ["source", "ingestion_date"], "left")
-        .join(last, ["source", "ingestion_date"], "left")
-        .select(
-            "source", "ingestion_date", "seen",
-            F.coalesce("new", F.lit(0).cast("long")).alias("new"),
-            F.coalesce("last_seen", F.lit(0).cast("long")).alias("last_seen"),
-        )
+    return spans.groupBy("source", "ingestion_date").agg(
+        F.count("*").alias("seen"),
+        F.count_if("is_first").alias("new"),
+        F.count_if("is_last").alias("last_seen"),
     )
 
 

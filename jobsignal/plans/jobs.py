@@ -208,8 +208,7 @@ def posting_content_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_posting_flow(spark: SparkSession, root: str) -> DataFrame:
-    sightings = _sightings(spark, root)
-    return analytics.daily_posting_flow(sightings, dedup_ops.posting_recurrence(sightings))
+    return analytics.daily_posting_flow(_sightings(spark, root))
 
 
 def domain_summary_by_feed(spark: SparkSession, root: str) -> DataFrame:
