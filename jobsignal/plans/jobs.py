@@ -34,10 +34,16 @@ def _sightings(spark: SparkSession, root: str) -> DataFrame:
     return bronze_sightings(configure(spark), root)
 
 
-def _labelled(spark: SparkSession, root: str, with_stages: bool = False) -> DataFrame:
+def labelled_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled postings (cleaned_postings columns, skills and the deciding
+    stages) from the Silver snapshot of the Bronze tables under ``root``."""
     return silver_snapshot(configure(spark), root, DEFAULT_VOCABULARY)
 
 
+def _labelled(spark: SparkSession, root: str, with_stages: bool = False) -> DataFrame:
+    return labelled_postings(spark, root)
+
+
 def _postings(spark: SparkSession, root: str) -> DataFrame:
     return _labelled(spark, root).select(*CLEANED_POSTING_COLUMNS)
 
