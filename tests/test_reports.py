@@ -174,3 +174,22 @@ def test_added_feed_and_weekly_views(spark, sf001):
     assert all(abs(r.s - 1.0) < 1e-9 for r in sums)
     total = weekly.where(F.col("label_kind") == "domain").agg(F.sum("postings")).first()[0]
     assert total == jobs.cleaned_postings(spark, sf001).count()
+
+
+def test_sql_views_answer_the_headline_question(spark, sf001):
+    from jobsignal.plans.views import register_views
+
+    names = register_views(spark, sf001)
+    assert {"cleaned_postings", "skill_demand_by_domain", "array_sightings"} <= set(names)
+    sql = """
+        SELECT domain, skill, mention_count, rank FROM (
+            SELECT domain, skill, mention_count,
+                   row_number() OVER (PARTITION BY domain ORDER BY mention_count DESC, skill) AS rank
+            FROM skill_demand_by_domain WHERE domain <> 'other/uncategorized')
+        WHERE rank <= 5
+    """
+    got = sorted(tuple(r) for r in spark.sql(sql).collect())
+    expected = sorted(tuple(r) for r in jobs.top_five_skills_per_domain(spark, sf001).collect())
+    assert got == expected
+    n = spark.sql("SELECT count(*) FROM cleaned_postings").first()[0]
+    assert n == jobs.cleaned_postings(spark, sf001).count()
