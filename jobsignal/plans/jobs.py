@@ -2,9 +2,11 @@
 
 Each function takes a session and the folder holding the Bronze tables
 (``array_sightings``, ``paged_sightings``) and returns a lazy DataFrame; the
-caller decides when to run it.  Jobs that write tables live in
-:mod:`jobsignal.plans.silver_job`, :mod:`jobsignal.plans.gold_job` and
-:mod:`jobsignal.plans.ingest_job`.
+caller decides when to run it.  Table writes are done by
+:mod:`jobsignal.plans.warehouse` (Silver, Gold, quarantine), incremental
+Silver by :mod:`jobsignal.plans.merge`, the daily run by
+:mod:`jobsignal.plans.refresh`, and ingestion by
+:mod:`jobsignal.plans.ingest_job` and :mod:`jobsignal.streaming`.
 """
 
 from __future__ import annotations
