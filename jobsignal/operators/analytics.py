@@ -263,3 +263,26 @@ def weekly_label_share(labelled: DataFrame) -> DataFrame:
         "week_start", "label_kind", "label").agg(F.count("*").alias("postings"))
     total = F.sum("postings").over(Window.partitionBy("week_start", "label_kind"))
     return counts.withColumn("share", F.col("postings") / total)
+
+
+def visa_sponsorship_share(paged_bronze: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Per domain, second-board postings that offer visa sponsorship.
+
+    A posting's value is its most recent non-null ``visa_sponsorship`` (the
+    key only appears in later pulls); one grouping per posting, then one per
+    domain.
+    """
+    order = F.struct("ingestion_date", "_bronze_ingested_at", "_source_file")
+    visa = (
+        paged_bronze.where(F.col("slug").isNotNull() & F.col("visa_sponsorship").isNotNull())
+        .groupBy(F.col("slug").alias("job_id"))
+        .agg(F.max_by("visa_sponsorship", order).alias("visa"))
+        .withColumn("source", F.lit("arbeitnow"))
+    )
+    postings = labelled.where(F.col("source") == "arbeitnow").select("source", "job_id", "domain")
+    joined = postings.join(visa, ["source", "job_id"], "left")
+    return joined.groupBy("domain").agg(
+        F.count("*").alias("postings"),
+        F.count_if(F.lower(F.col("visa")) == "true").alias("offering"),
+        F.count_if(F.col("visa").isNull()).alias("unknown"),
+    ).withColumn("share", F.col("offering") / F.col("postings"))

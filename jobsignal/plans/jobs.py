@@ -426,3 +426,7 @@ def table_row_counts(spark: SparkSession, root: str, warehouse: str | None = Non
     counts.update(silver.row_counts)
     counts.update(warehouse_jobs.build_gold(spark, target))
     return spark.createDataFrame(sorted(counts.items()), "table_name string, row_count long")
+
+
+def visa_sponsorship_share(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.visa_sponsorship_share(read_bronze(configure(spark), root, "arbeitnow"), _labelled(spark, root))
