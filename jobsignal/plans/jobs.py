@@ -42,7 +42,7 @@ def labelled_postings(spark: SparkSession, root: str) -> DataFrame:
     return silver_snapshot(configure(spark), root, DEFAULT_VOCABULARY)
 
 
-def _labelled(spark: SparkSession, root: str, with_stages: bool = False) -> DataFrame:
+def _labelled(spark: SparkSession, root: str) -> DataFrame:
     return labelled_postings(spark, root)
 
 
@@ -129,7 +129,7 @@ def classify_broad_field(spark: SparkSession, root: str) -> DataFrame:
 
 
 def label_decision_stage(spark: SparkSession, root: str) -> DataFrame:
-    return labels.label_decision_stage(_labelled(spark, root, with_stages=True))
+    return labels.label_decision_stage(_labelled(spark, root))
 
 
 def cleaned_postings(spark: SparkSession, root: str) -> DataFrame:
