@@ -16,9 +16,7 @@ The links are found exactly, without comparing all pairs:
    threshold; rare-first order keeps prefix groups small.
 3. Each candidate is verified with the exact intersection size.
 
-Groups are the connected components of the links, found by iterative
-min-label propagation over the set graph; each round's labels are written
-to the shared scratch folder, which cuts lineage.
+Groups are the connected components of the links.
 """
 
 from __future__ import annotations
@@ -28,6 +26,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from jobsignal.operators.components import connected_components
 from jobsignal.operators.feeds import KEY_COLUMNS
 from jobsignal.sources.tables import snapshot
 
@@ -127,32 +126,6 @@ def near_duplicate_counts(spark: SparkSession, postings: DataFrame, t: float = T
     return members.join(counts, "set_id").select(*KEY_COLUMNS, F.col("near_duplicates").cast("long"))
 
 
-def _propagate(spark: SparkSession, labels: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Connected components by min-label propagation with pointer jumping.
-
-    Vertices are identified by their own least member key, so a label is
-    also a vertex.  Each round a vertex takes the least label among its
-    neighbours, then the label of its label (pointer jumping), which halves
-    label chains and needs far fewer rounds than the graph's diameter.
-    Each round's labels are written to the shared scratch folder, cutting
-    lineage.
-    """
-    for _ in range(max_rounds):
-        incoming = edges.join(labels.select(F.col("vid").alias("a"), F.col("label").alias("la")), "a").select(
-            F.col("b").alias("vid"), F.col("la").alias("cand"))
-        best = incoming.groupBy("vid").agg(F.min("cand").alias("cand"))
-        hooked = labels.join(best, "vid", "left").select(
-            "vid", F.least("label", F.coalesce("cand", "label")).alias("label"), F.col("label").alias("old"))
-        parent = hooked.select(F.col("vid").alias("label"), F.col("label").alias("grand"))
-        jumped = hooked.join(parent, "label", "left").select(
-            "vid", F.least("label", F.coalesce("grand", "label")).alias("label"), "old")
-        updated = _written(spark, jumped, "labels")
-        if updated.where(F.col("label") != F.col("old")).limit(1).count() == 0:
-            return updated.select("vid", "label")
-        labels = updated.select("vid", "label")
-    raise RuntimeError("label propagation did not converge")
-
-
 def duplicate_groups(spark: SparkSession, postings: DataFrame, t: float = THRESHOLD) -> DataFrame:
     """Postings in groups of two or more linked by near-identical
     descriptions (transitively), with the group's least member and size."""
@@ -165,12 +138,9 @@ def duplicate_groups(spark: SparkSession, postings: DataFrame, t: float = THRESH
         .join(vid.withColumnRenamed("set_id", "b").withColumnRenamed("vid", "vb"), "b")
         .select(F.col("va").alias("a"), F.col("vb").alias("b"))
     )
-    # Written once: every propagation round reads the edges again.
-    edges = _written(spark, named.unionByName(named.select(F.col("b").alias("a"), F.col("a").alias("b"))), "edges")
-    # Only sets with links take part in propagation; the rest keep their own label.
-    start = edges.select(F.col("a").alias("vid")).distinct().withColumn("label", F.col("vid"))
-    propagated = _propagate(spark, start, edges)
-    labels = vid.join(distinct.select("set_id", "m"), "set_id").join(propagated, "vid", "left").select(
+    # Only sets with links take part; the rest keep their own label.
+    components = connected_components(named, "a", "b").select(F.col("node").alias("vid"), F.col("component").alias("label"))
+    labels = vid.join(distinct.select("set_id", "m"), "set_id").join(components, "vid", "left").select(
         "set_id", "m", F.coalesce("label", "vid").alias("label"))
     sizes = labels.groupBy("label").agg(F.sum("m").alias("group_size"))
     grouped = labels.join(sizes, "label").where(F.col("group_size") >= 2)
