@@ -45,7 +45,8 @@ def fit_rules(docs: DataFrame, labels: DataFrame, limit: int = 20_000) -> tuple[
         for batch in batches:
             counts, values = measure(batch["text"])
             passed = ~base_failed(counts)
-            yield pd.DataFrame({"doc_id": batch["doc_id"][passed], "quality": batch["quality"][passed], "shares": pd.Series(list(values[passed]), dtype=object)})
+            rows = batch.loc[passed, ["doc_id", "quality"]]
+            yield rows.assign(shares=pd.Series(list(values[passed]), index=rows.index, dtype=object))
 
     rows = labelled_sample(docs, labels, limit).mapInPandas(shares, "doc_id long, quality long, shares array<double>").toPandas()
     rows = rows.sort_values("doc_id")
