@@ -91,24 +91,29 @@ def band_keys(signatures: np.ndarray, rows_per_band: int) -> np.ndarray:
 
 
 def sign_documents(docs: DataFrame, width: int, bands: int, rows_per_band: int) -> DataFrame:
-    """``doc_id``, ``row_key``, ``shingles`` (a digest of the set), ``n_shingles`` and ``bands``."""
+    """``doc_id``, ``row_key``, ``shingles`` (a digest of the set), ``n_shingles``, ``bands``
+    and ``sketch``: one bit of each value of a signature twice as long as the bands."""
+    size = bands * rows_per_band
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for k in range(0, len(batch), 256):
-                part = batch.iloc[k : k + 256]
+            for k in range(0, len(batch), 128):
+                part = batch.iloc[k : k + 128]
                 sets = list(shingle_sets(part["text"].tolist(), width))
-                keys = band_keys(dart_signatures(sets, bands * rows_per_band), rows_per_band)
+                signatures = dart_signatures(sets, 2 * size)
+                bits = np.zeros((len(part), -(-2 * size // 64) * 64), bool)
+                bits[:, : 2 * size] = signatures & np.uint64(1)
                 yield pd.DataFrame({
                     "doc_id": part["doc_id"].astype("Int64").to_numpy(),
                     "row_key": part["row_key"].to_numpy(),
                     "shingles": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
                     "n_shingles": [len(s) for s in sets],
-                    "bands": list(keys),
+                    "bands": list(band_keys(signatures[:, :size], rows_per_band)),
+                    "sketch": list(np.packbits(bits, axis=1).view(np.int64)),
                 }).astype({"doc_id": "Int64"})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row_key"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInPandas(sign, "doc_id long, row_key long, shingles binary, n_shingles long, bands array<long>")
+    return texts.mapInPandas(sign, "doc_id long, row_key long, shingles binary, n_shingles long, bands array<long>, sketch array<long>")
 
 
 @F.pandas_udf(DoubleType())
@@ -138,9 +143,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, ba
 
     Copies are folded before any comparison.  A band with several texts
     compares each with its first one; only texts that this leaves in different
-    groups are compared with each other.  With the default bands, a pair at
-    exactly 0.8 shares a band with probability 0.9998, and a closer one more
-    surely.
+    groups are compared with each other, unless their sketches rule it out.
+    With the default bands, a pair at exactly 0.8 is found with probability
+    0.9997, and a closer one more surely.
     """
     signed = stored(sign_documents(docs, width, bands, rows_per_band).withColumn("row", F.monotonically_increasing_id()), "signatures")
     rank = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row")
@@ -176,12 +181,19 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, ba
     groups = connected_components(first, "a", "b")
     placed = shared.join(groups.withColumnRenamed("node", "row"), "row", "left").withColumn("component", F.coalesce("component", "row"))
     apart = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    open_ = stored(placed.join(apart.select("band"), "band").select("band", "row", "n_shingles", "component", "head"), "open-bands")
+    open_ = placed.join(apart.select("band"), "band").join(signed.select("row", "bands", "sketch"), "row")
+    open_ = stored(open_.select("band", "row", "n_shingles", "component", "head", "bands", "sketch"), "open-bands")
     left, right = open_.alias("l"), open_.alias("r")
+    # Half of what differs shows in a sketch's bits; four deviations more are let through.
+    bits, odds = 2 * bands * rows_per_band, (1 - similarity) / 2
+    most_bits = bits * odds + 4 * (bits * odds * (1 - odds)) ** 0.5
+    other_bits = " + ".join(f"bit_count(l.sketch[{k}] ^ r.sketch[{k}])" for k in range(-(-bits // 64)))
     rest = left.join(right, F.expr(
         "l.band = r.band AND l.row < r.row AND l.component != r.component AND l.row != l.head"
         f" AND least(l.n_shingles, r.n_shingles) >= {similarity} * greatest(l.n_shingles, r.n_shingles)"
-    )).select(F.col("l.row").alias("a"), F.col("r.row").alias("b")).distinct()
+        f" AND {other_bits} <= {most_bits}"
+        " AND filter(l.bands, (x, i) -> x = r.bands[i])[0] = l.band"  # once, in the first band that both share
+    )).select(F.col("l.row").alias("a"), F.col("r.row").alias("b"))
     more = stored(links(rest), "more-links")
     groups = connected_components(first.unionByName(more), "a", "b")
 
