@@ -17,6 +17,18 @@ MIN_EPOCH_SECONDS = -62135596800
 MAX_EPOCH_SECONDS = 253402300799
 
 
+def parse_json(text: Column) -> Column:
+    """A VARIANT if the text is exactly one JSON value, else null.
+
+    Spark's parser ignores what follows a value, so the text is parsed as the
+    only element of an array that more must follow.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit('{"v":['), text, F.lit('],"end":1}')))
+    one = F.size(F.try_variant_get(wrapped, "$.v", "array<variant>")) == 1
+    whole = one & F.try_variant_get(wrapped, "$.end", "int").isNotNull()
+    return F.when(whole, F.try_variant_get(wrapped, "$.v[0]", "variant"))
+
+
 def parse_tags(col: Column) -> Column:
     """JSON array text to ``array<string>``.
 
@@ -24,7 +36,7 @@ def parse_tags(col: Column) -> Column:
     null element, nested values JSON text.  Anything that is not one JSON
     array (malformed, truncated, an object, a scalar, '') gives null.
     """
-    return F.from_json(col, TAGS_TYPE)
+    return F.when(parse_json(col).isNotNull(), F.from_json(col, TAGS_TYPE))
 
 
 def epoch_to_timestamp(col: Column) -> Column:
@@ -34,7 +46,7 @@ def epoch_to_timestamp(col: Column) -> Column:
     whose value is a 64-bit integer inside Spark's timestamp range.
     """
     text = F.trim(col)
-    seconds = F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("long"))
+    seconds = F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("long"))
     in_range = seconds.between(F.lit(MIN_EPOCH_SECONDS), F.lit(MAX_EPOCH_SECONDS))
     return F.when(in_range, F.timestamp_seconds(seconds))
 

@@ -30,22 +30,12 @@ def mentions_with_labels(labelled: DataFrame, vocab: Vocabulary = DEFAULT_VOCABU
     )
 
 
-# Largest dictionary table that is broadcast to every task.
-BROADCAST_DICTIONARY_ROWS = 100_000
-
-
 def mentions_from_tables(posting_skills: DataFrame, postings: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The same from stored Silver tables: mentions of known postings, with a
     left lookup of the category (an unknown skill keeps a null category).
-
-    The dictionary is broadcast after its size is checked (it is written
-    from the rule list, 65 rows by default); a larger table is joined by
-    shuffle instead.
     """
     dims = postings.select("source", "job_id", "domain", "broad_field")
     lookup = dictionary.select("skill", "category")
-    if lookup.limit(BROADCAST_DICTIONARY_ROWS + 1).count() <= BROADCAST_DICTIONARY_ROWS:
-        lookup = F.broadcast(lookup)
     return (
         posting_skills.join(dims, ["source", "job_id"], "inner")
         .join(lookup, "skill", "left")

@@ -48,7 +48,7 @@ def validate_bronze(bronze: DataFrame, m: FeedMapping) -> DataFrame:
         "null_description": desc.isNull() | (desc == F.lit("")),
         "late_load": F.datediff(F.to_date(F.col("_bronze_ingested_at")), F.col("ingestion_date")) > 1,
     }
-    digest = F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in bronze.columns])), 256)
+    digest = F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in bronze.columns]), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}), 256)
     per_row = bronze.select(digest.alias("_row"), *[F.coalesce(v, F.lit(False)).alias(k) for k, v in flags.items()])
     groups = per_row.groupBy("_row", *flags).agg(F.count("*").alias("copies"))
     totals = groups.agg(

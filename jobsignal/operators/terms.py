@@ -20,16 +20,17 @@ WORD = r"[A-Za-z][A-Za-z0-9]*(?:[.][A-Za-z0-9]+)*[#+]{0,2}"
 TOOL_LIKE = (
     r"^(?:[A-Za-z]*[a-z][A-Z][A-Za-z0-9]*"  # inner capital: GitHub, NodeJS
     r"|[A-Za-z]+[0-9][A-Za-z0-9]*"  # letters then digits: k8s, S3, Vue3
-    r"|[A-Z]{2,6}"  # acronym: ERP, CRM
+    r"|[A-Z]{2,%d}"  # acronym: ERP, CRM
     r"|[A-Za-z0-9]+(?:\.[A-Za-z0-9]+)+"  # dotted: ASP.NET, Next.js
     r"|[A-Za-z]+[#+]{1,2})$"  # F#, C++
 )
 
 
-def unknown_term_candidates(labelled: DataFrame, min_postings: int = 2,
+def unknown_term_candidates(labelled: DataFrame, min_postings: int = 2, longest_acronym: int = 6,
                             vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """(term, posting_count, sources, domains) for tool-like words not
-    covered by the dictionary, mentioned by at least ``min_postings``."""
+    covered by the dictionary, mentioned by at least ``min_postings``.
+    Words all in capitals count up to ``longest_acronym`` letters."""
     text = matching_text(F.col("title"), F.col("description_clean"), F.col("tags"), vocab.invisible_chars)
     words = labelled.select(
         "source", "job_id", "domain",
@@ -38,7 +39,7 @@ def unknown_term_candidates(labelled: DataFrame, min_postings: int = 2,
     # explode_outer with a null filter: a plain explode would make Catalyst
     # add an inferred filter that extracts the words a second time.
     mentions = words.select("source", "job_id", "domain", F.explode_outer("w").alias("term")).where(
-        F.col("term").isNotNull() & F.col("term").rlike(TOOL_LIKE))
+        F.col("term").isNotNull() & F.col("term").rlike(TOOL_LIKE % longest_acronym))
     counts = mentions.groupBy("term").agg(
         F.count("*").alias("posting_count"),
         F.count_distinct("source").cast("int").alias("sources"),

@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 from jobsignal.operators.dedup import POSTING_COLUMNS, dedup_postings
 from jobsignal.operators.feeds import normalize_array_feed, normalize_paged_feed, union_feeds
 from jobsignal.operators.labels import with_labels, with_skills
-from jobsignal.sources.tables import BRONZE_TABLES, read_bronze, scratch_root, snapshot, table_path, table_version
+from jobsignal.sources.tables import (
+    BRONZE_TABLES,
+    latest_version,
+    read_bronze,
+    scratch_root,
+    snapshot,
+    table_path,
+    table_version,
+    versioned_path,
+)
 from jobsignal.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 CLEANED_POSTING_COLUMNS = (*POSTING_COLUMNS, "domain", "broad_field")
@@ -63,7 +72,8 @@ def silver_snapshot(spark: SparkSession, root: str, vocab: Vocabulary = DEFAULT_
     Bronze files or other rules give a new snapshot.
     """
     bronze = [table_path(root, t) for t in BRONZE_TABLES.values()]
-    key = (scratch_root(spark), root, table_version(spark, bronze), vocab)
+    versions = tuple(latest_version(spark, versioned_path(root, t)) for t in BRONZE_TABLES.values())
+    key = (scratch_root(spark), root, versions, table_version(spark, bronze), vocab)
     path = _SNAPSHOTS.get(key)
     if path is None:
         labelled = labelled_postings(bronze_sightings(spark, root), vocab, with_stages=True)

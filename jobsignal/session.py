@@ -6,12 +6,14 @@ from pyspark.sql import SparkSession
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC.
+    """Pin the session time zone to UTC and accept repeated keys in JSON objects.
 
     Ingestion dates, run stamps and epoch conversions are defined in UTC; a
-    session in another zone would shift calendar dates.
+    session in another zone would shift calendar dates.  Of a repeated
+    key the last value counts; else one such record would void its whole pull.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

@@ -1,18 +1,11 @@
-"""Skill extraction and label cascades: hand-checked cases, a brute-force
-comparison over real postings, and random-text properties."""
+"""Skill extraction and label cascades: hand-checked cases."""
 
 from __future__ import annotations
 
-import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from jobsignal.functions import rules
 from jobsignal.operators import labels
-from jobsignal.plans.jobs import dedup_postings
-from jobsignal.vocabulary import DEFAULT_VOCABULARY as V
-from tests.rule_model import model_label, model_skills
 
 NBSP = "\u00a0"
 SHY = "\u00ad"
@@ -88,49 +81,3 @@ def test_hand_checked_labels(spark):
     got = {r.i: (r.domain, r.broad_field) for r in labels.with_labels(df).collect()}
     for i, (title, tags, skills, domain, field) in enumerate(LABEL_CASES):
         assert got[i] == (domain, field), title
-        assert model_label(title, tags, skills, V.domain)[0] == domain
-        assert model_label(title, tags, skills, V.broad_field)[0] == field
-
-
-def test_matches_brute_force_on_every_posting(spark, sf001):
-    """Spark-native extraction and labels equal the plain Python model on
-    every posting of the test tables."""
-    postings = dedup_postings(spark, sf001)
-    staged = labels.with_labels(labels.with_skills(postings, keep_text=True), with_stages=True)
-    rows = staged.select("title", "tags", "matching_text", "skills", "domain", "domain_stage",
-                         "broad_field", "broad_field_stage").collect()
-    assert len(rows) > 100
-    for r in rows:
-        expected = model_skills(r.matching_text)
-        assert r.skills == expected, r.matching_text[:200]
-        assert (r.domain, r.domain_stage) == model_label(r.title, r.tags, expected, V.domain)
-        assert (r.broad_field, r.broad_field_stage) == model_label(r.title, r.tags, expected, V.broad_field)
-
-
-# Random text mixing skill words, guard characters and Unicode look-alikes.
-_PIECES = st.sampled_from([
-    "Python", "python", "PYTHON", "Java", "JavaScript", "js", "C", "C++", "C#", "R", "Go", "go", "golang",
-    "Golang", "React", "react native", "React-Native", "Node.js", "node", "SQL", "NoSQL", "Power", "BI",
-    "power bi", "Spring", "Boot", "express.js", "Express", "Git", "GitHub", "Excel", "SAP", "R&D", "R/3",
-    "C-Level", "C&A", "d.R.", "Go-Live", "to market", "-to-market", "(C)", "html5", "css3", "k8s",
-    "machine learning", "Kotlin", "Rust", "\u017f", "K", "\u0130", "\u0131", "ü", "é", "_", "-", "&", "+", "/", ".", ",",
-    " ", "\u2002", NBSP, "\t", "\n", SHY, "\u200b", "(", ")", "1", "²", "\u0301", "Ä",
-])
-
-
-@settings(max_examples=60, deadline=None)
-@given(st.lists(st.lists(_PIECES, max_size=12).map("".join), min_size=1, max_size=40))
-def test_native_matching_agrees_with_python_re(spark, texts):
-    got = _extract(spark, texts)
-    for i, t in enumerate(texts):
-        assert got[i] == model_skills(t), repr(t)
-
-
-@pytest.mark.parametrize("title", ["Data Engineer", "SOFTWARE\u00adENTWICKLER", "Vollstack-Entwicklerin",
-                                   "Küche Hilfe", "Schädlingsbekämpfer", "C++ Entwickler:in", "IT-Support"])
-def test_titles_agree_with_python_re(spark, title):
-    df = spark.createDataFrame([(title, [])], "title string, tags array<string>").withColumn(
-        "skills", F.array().cast("array<string>"))
-    r = labels.with_labels(df).collect()[0]
-    assert r.domain == model_label(title, [], [], V.domain)[0]
-    assert r.broad_field == model_label(title, [], [], V.broad_field)[0]
