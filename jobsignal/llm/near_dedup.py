@@ -25,6 +25,7 @@ from jobsignal.operators.components import connected_components
 # Most darts on a unit square, and the chance of at most so many.
 AT_MOST = np.cumsum(np.exp(-1.0) / np.cumprod([1.0, *range(1, 16)]))
 NONE = np.uint64(2**64 - 1)
+SKETCH_BITS = 4
 
 
 def uniform(x: np.ndarray) -> np.ndarray:
@@ -92,24 +93,26 @@ def band_keys(signatures: np.ndarray, rows_per_band: int) -> np.ndarray:
 
 def sign_documents(docs: DataFrame, width: int, bands: int, rows_per_band: int) -> DataFrame:
     """``doc_id``, ``row_key``, ``shingles`` (a digest of the set), ``n_shingles``, ``bands``
-    and ``sketch``: one bit of each value of a signature twice as long as the bands."""
+    and ``sketch``: the last four bits of each value of a signature twice as long
+    as the bands, first bits first."""
     size = bands * rows_per_band
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for k in range(0, len(batch), 128):
-                part = batch.iloc[k : k + 128]
+            for start in range(0, len(batch), 128):
+                part = batch.iloc[start : start + 128]
                 sets = list(shingle_sets(part["text"].tolist(), width))
                 signatures = dart_signatures(sets, 2 * size)
-                bits = np.zeros((len(part), -(-2 * size // 64) * 64), bool)
-                bits[:, : 2 * size] = signatures & np.uint64(1)
+                bits = np.zeros((len(part), SKETCH_BITS, -(-2 * size // 64) * 64), bool)
+                for k in range(SKETCH_BITS):
+                    bits[:, k, : 2 * size] = signatures >> np.uint64(k) & np.uint64(1)
                 yield pd.DataFrame({
                     "doc_id": part["doc_id"].astype("Int64").to_numpy(),
                     "row_key": part["row_key"].to_numpy(),
                     "shingles": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
                     "n_shingles": [len(s) for s in sets],
                     "bands": list(band_keys(signatures[:, :size], rows_per_band)),
-                    "sketch": list(np.packbits(bits, axis=1).view(np.int64)),
+                    "sketch": list(np.packbits(bits.reshape(len(part), -1), axis=1).view(np.int64)),
                 }).astype({"doc_id": "Int64"})
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row_key"), F.coalesce("text", F.lit("")).alias("text"))
@@ -184,14 +187,16 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, ba
     open_ = placed.join(apart.select("band"), "band").join(signed.select("row", "bands", "sketch"), "row")
     open_ = stored(open_.select("band", "row", "n_shingles", "component", "head", "bands", "sketch"), "open-bands")
     left, right = open_.alias("l"), open_.alias("r")
-    # Half of what differs shows in a sketch's bits; four deviations more are let through.
-    bits, odds = 2 * bands * rows_per_band, (1 - similarity) / 2
-    most_bits = bits * odds + 4 * (bits * odds * (1 - odds)) ** 0.5
-    other_bits = " + ".join(f"bit_count(l.sketch[{k}] ^ r.sketch[{k}])" for k in range(-(-bits // 64)))
+    # Most values that differ show in a sketch; four deviations more are let through.
+    values, odds = 2 * bands * rows_per_band, (1 - similarity) * (1 - 0.5**SKETCH_BITS)
+    most_values = values * odds + 4 * (values * odds * (1 - odds)) ** 0.5
+    words = -(-values // 64)
+    differ = [" | ".join(f"(l.sketch[{k}] ^ r.sketch[{k}])" for k in range(w, SKETCH_BITS * words, words)) for w in range(words)]
+    other_values = " + ".join(f"bit_count({d})" for d in differ)
     rest = left.join(right, F.expr(
         "l.band = r.band AND l.row < r.row AND l.component != r.component AND l.row != l.head"
         f" AND least(l.n_shingles, r.n_shingles) >= {similarity} * greatest(l.n_shingles, r.n_shingles)"
-        f" AND {other_bits} <= {most_bits}"
+        f" AND {other_values} <= {most_values}"
         " AND filter(l.bands, (x, i) -> x = r.bands[i])[0] = l.band"  # once, in the first band that both share
     )).select(F.col("l.row").alias("a"), F.col("r.row").alias("b"))
     more = stored(links(rest), "more-links")
