@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from jobsignal.llm.documents import row_key, stored, take_copies
 
-# Runs that one merge takes: a level of the tree fixes one more hexadecimal
-# digit of the digest and makes one run of 16.
+# Runs that one merge takes.
 FAN_IN = 16
 
 
@@ -16,24 +15,17 @@ def merge_runs(runs: DataFrame, count: int) -> DataFrame:
     """Merge ``count`` runs into one row per text.
 
     ``runs`` has ``run`` (from 0), ``digest``, ``n_bytes``, ``keep`` and
-    ``rows``.  In each round, groups of 16 runs exchange ranges of digests, so
-    every task merges the same range of 16 sorted runs and no task ever holds
-    a whole run set.  Entries meet only if digest and length agree, and the
-    least identifier stays at every level.
+    ``rows``.  In each round, every 16 runs become one: each is sorted and
+    folded where it lies, then the runs exchange their entries by digest, so
+    that many tasks merge a part of all 16.  Entries meet only if digest and
+    length agree, and the least identifier stays at every level.
     """
-    level = 0
-    while level == 0 or count > 1:
-        level += 1
+    merged = False
+    while not merged or count > 1:
+        merged = True
         count = -(-count // FAN_IN)
-        node = ["run", "range", "digest", "n_bytes"]
-        runs = (
-            runs.withColumn("run", F.expr(f"run div {FAN_IN}"))
-            .withColumn("range", F.substring("digest", 1, level + 1))
-            .repartition("run", "range")
-            .sortWithinPartitions(*node)
-            .groupBy(*node)
-            .agg(F.min("keep").alias("keep"), F.sum("rows").alias("rows"))
-        )
+        node = runs.withColumn("run", F.expr(f"run div {FAN_IN}")).groupBy("run", "digest", "n_bytes")
+        runs = node.agg(F.min("keep").alias("keep"), F.sum("rows").alias("rows"))
     return runs.select("digest", "n_bytes", "keep", "rows")
 
 
