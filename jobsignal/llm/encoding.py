@@ -41,10 +41,10 @@ class UnitIds(dict):
     """The ids of a unit; the tokenizer's model gives them at first sight.
 
     Remembers up to ``limit`` units.  Text repeats its words, so most are
-    looked up.
+    looked up.  A million units take about 200 MB.
     """
 
-    def __init__(self, spec: str, limit: int = 500_000):
+    def __init__(self, spec: str, limit: int = 1_000_000):
         self.model = Tokenizer.from_str(spec).model
         self.characters = byte_characters()
         self.limit = limit
