@@ -137,7 +137,8 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most:
     targets = source_targets({k[1:] if k else None: r[1] for k, r in totals.items()}, weights, most)
     blocks = {k: max(1, -(-r[2] // block_rows)) for k, r in totals.items()}
     table = [(k, r[1], float(targets[k[1:] if k else None]), blocks[k]) for k, r in totals.items()]
-    sources = docs.sparkSession.createDataFrame(table, "source_key string, source_size long, target double, blocks long")
+    # Stored, its size is known, and joins need not deal all rows of a source to one task.
+    sources = stored(docs.sparkSession.createDataFrame(table, "source_key string, source_size long, target double, blocks long"), "sources")
     joined = rows.join(sources, "source_key")
     is_long = F.col("size") * 100 > F.col("source_size")  # fewer than a hundred of a source
     long = stored(joined.where(is_long).groupBy("source_key").applyInPandas(lambda frame: settle_long(frame, most), f"{ddl(joined)}, copies long"), "long-rows")
@@ -153,7 +154,9 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most:
     most_blocks, done = max(blocks.values(), default=1), []
     while True:
         last = most_blocks == 1
-        settled = stored(left.groupBy("source_key", "block").applyInPandas(lambda frame: settle(frame, last), left.schema), "mixed-rows")
+        # Else a join above that deals rows by source would leave all blocks of a source in one task.
+        dealt = left.repartition("source_key", "block").groupBy("source_key", "block")
+        settled = stored(dealt.applyInPandas(lambda frame: settle(frame, last), left.schema), "mixed-rows")
         decided = settled.where("p = 0 OR p = 1")
         done.append(settled if last else decided)
         if last:
