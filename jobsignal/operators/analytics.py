@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobsignal.functions.rules import category_of
 from jobsignal.functions.text import normalized_key
-from jobsignal.operators.dedup import keyed_sightings
+from jobsignal.operators.dedup import ORDER_COLUMNS, keyed_sightings
 from jobsignal.operators.feeds import KEY_COLUMNS
 from jobsignal.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
@@ -85,11 +86,18 @@ def skill_share_by_domain(demand_by_domain: DataFrame, domain_summary: DataFrame
     )
 
 
-def skill_category_mix(mentions: DataFrame) -> DataFrame:
-    """Per domain and category: mentions, and postings with any such skill."""
-    return mentions.groupBy("domain", "category").agg(
-        F.count("*").alias("mention_count"),
-        F.count_distinct("source", "job_id").alias("posting_count"),
+def skill_category_mix(labelled: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
+    """Per domain and category: mentions, and postings with any such skill.
+
+    Each posting counts its own mentions by category, so only these counts
+    are grouped, never the postings' keys.
+    """
+    categories = labelled.select("domain", F.transform("skills", lambda s: category_of(s, vocab)).alias("all"))
+    per_posting = categories.select("domain", "all", F.explode(F.array_distinct("all")).alias("category"))
+    mentions = F.size(F.filter("all", lambda c: c.eqNullSafe(F.col("category"))))
+    return per_posting.groupBy("domain", "category").agg(
+        F.sum(mentions).alias("mention_count"),
+        F.count("*").alias("posting_count"),
     )
 
 
@@ -286,3 +294,33 @@ def visa_sponsorship_share(paged_bronze: DataFrame, labelled: DataFrame) -> Data
         F.count_if(F.lower(F.col("visa")) == "true").alias("offering"),
         F.count_if(F.col("visa").isNull()).alias("unknown"),
     ).withColumn("share", F.col("offering") / F.col("postings"))
+
+
+def salary_by_domain(array_bronze: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Stated pay beside demand, per domain (null ``skill``) and per skill in it.
+
+    Only the first board states pay.  A posting's pay is the pair of its
+    earliest sighting in which both ends are positive whole numbers, even if
+    earlier sightings state none; ``demand`` counts postings of both boards.
+    """
+    def amount(c: str) -> F.Column:
+        digits = F.trim(F.col(c))
+        return F.when(digits.rlike(r"\A[0-9]+\z"), digits.try_cast("bigint")).alias(c)
+
+    stated = array_bronze.select(F.col("id").alias("job_id"), *ORDER_COLUMNS, amount("salary_min"), amount("salary_max"))
+    pay = (
+        stated.where("job_id IS NOT NULL AND salary_min > 0 AND salary_max > 0")
+        .groupBy("job_id").agg(F.min(F.struct(*ORDER_COLUMNS, "salary_min", "salary_max")).alias("first"))
+        .select(F.lit("remoteok").alias("source"), "job_id", "first.salary_min", "first.salary_max")
+    )
+    no_skill = F.array(F.lit(None).cast("string"))
+    covered = labelled.select("source", "job_id", "domain", "skills").join(pay, ["source", "job_id"], "left").select(
+        "domain", "salary_min", "salary_max", F.explode(F.concat(no_skill, F.coalesce("skills", F.array()))).alias("skill"))
+    return covered.groupBy("domain", "skill").agg(
+        F.count("*").alias("demand"),
+        F.count("salary_min").alias("paid_postings"),
+        F.min("salary_min").alias("salary_low"),
+        F.max("salary_max").alias("salary_high"),
+        F.median("salary_min").alias("median_min"),
+        F.median("salary_max").alias("median_max"),
+    )

@@ -42,8 +42,9 @@ def unknown_term_candidates(labelled: DataFrame, min_postings: int = 2, longest_
         F.col("term").isNotNull() & F.col("term").rlike(TOOL_LIKE % longest_acronym))
     counts = mentions.groupBy("term").agg(
         F.count("*").alias("posting_count"),
-        F.count_distinct("source").cast("int").alias("sources"),
-        F.count_distinct("domain").cast("int").alias("domains"),
+        # Few feeds and domains exist, so sets are small; distinct counts would copy every mention.
+        F.size(F.collect_set("source")).alias("sources"),
+        F.size(F.collect_set("domain")).alias("domains"),
     ).where(F.col("posting_count") >= min_postings)
     # The dictionary check runs once per distinct term, not per mention.
     covered = F.size(rules.skill_array(F.col("term"), vocab)) > 0

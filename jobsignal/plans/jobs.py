@@ -230,7 +230,7 @@ def skill_share_by_domain(spark: SparkSession, root: str) -> DataFrame:
 
 
 def skill_category_mix(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.skill_category_mix(_mentions(spark, root))
+    return analytics.skill_category_mix(_labelled(spark, root))
 
 
 def skill_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
@@ -430,3 +430,7 @@ def table_row_counts(spark: SparkSession, root: str, warehouse: str | None = Non
 
 def visa_sponsorship_share(spark: SparkSession, root: str) -> DataFrame:
     return analytics.visa_sponsorship_share(read_bronze(configure(spark), root, "arbeitnow"), _labelled(spark, root))
+
+
+def salary_by_domain(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.salary_by_domain(read_bronze(configure(spark), root, "remoteok"), _labelled(spark, root))
