@@ -6,6 +6,10 @@ clean description -> extract skills -> domain and broad field.
 
 from __future__ import annotations
 
+import dataclasses
+import hashlib
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +18,13 @@ from jobsignal.operators.feeds import normalize_array_feed, normalize_paged_feed
 from jobsignal.operators.labels import with_labels, with_skills
 from jobsignal.sources.tables import (
     BRONZE_TABLES,
-    latest_version,
     read_bronze,
+    read_table,
     scratch_root,
     snapshot,
     table_path,
+    table_state,
     table_version,
-    versioned_path,
 )
 from jobsignal.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
@@ -57,23 +61,44 @@ def cleaned_postings(labelled: DataFrame, processed_at=None) -> DataFrame:
     return labelled.select(*CLEANED_POSTING_COLUMNS, stamp.alias("_silver_processed_at"))
 
 
+def silver_inputs(spark: SparkSession, root: str, vocab: Vocabulary = DEFAULT_VOCABULARY) -> str:
+    """Identity of what Silver is made from: both Bronze tables as they are
+    now under ``root``, and the rules."""
+    bronze = []
+    for table in BRONZE_TABLES.values():
+        state = table_state(spark, root, table)
+        bronze.append(state["folders"] if state else table_version(spark, [table_path(root, table)]))
+    rules = json.dumps(dataclasses.asdict(vocab), default=sorted)
+    return hashlib.sha256(json.dumps([bronze, rules]).encode()).hexdigest()
+
+
+def current_table(spark: SparkSession, root: str, name: str, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame | None:
+    """A stored Silver or Gold table, if it was built from the Bronze tables
+    and rules of now; else None."""
+    state = table_state(spark, root, name)
+    if state is None or state.get("inputs") != silver_inputs(spark, root, vocab):
+        return None
+    return read_table(spark, root, name)
+
+
 _SNAPSHOTS: dict[tuple, str] = {}
 
 
 def silver_snapshot(spark: SparkSession, root: str, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
     """Labelled postings (with skills and deciding stages) of the Bronze
-    tables under ``root``, materialized once per Bronze version.
-
-    Every report reads this snapshot instead of re-running extraction: the
-    text rules run once per posting, filters on labels cannot be pushed back
-    into the rule expressions, and a lost executor recomputes from the
-    written files.  The snapshot lives in the session's shared checkpoint
-    folder and is keyed by the Bronze tables' version and the vocabulary, so new
-    Bronze files or other rules give a new snapshot.
+    tables under ``root``.
+
+    Every report reads this table instead of re-running extraction: the text
+    rules run once per posting, filters on labels cannot be pushed back into
+    the rule expressions, and a lost executor recomputes from written files.
+    It is the stored Silver under ``root`` where that is current.  Otherwise it
+    is written to the session's shared checkpoint folder, once per process and
+    version of the Bronze tables and rules.
     """
-    bronze = [table_path(root, t) for t in BRONZE_TABLES.values()]
-    versions = tuple(latest_version(spark, versioned_path(root, t)) for t in BRONZE_TABLES.values())
-    key = (scratch_root(spark), root, versions, table_version(spark, bronze), vocab)
+    stored = current_table(spark, root, "labelled_postings", vocab)
+    if stored is not None:
+        return stored
+    key = (scratch_root(spark), silver_inputs(spark, root, vocab))
     path = _SNAPSHOTS.get(key)
     if path is None:
         labelled = labelled_postings(bronze_sightings(spark, root), vocab, with_stages=True)

@@ -1,8 +1,9 @@
 """Table-writing jobs: Silver, Gold, quarantine and the daily refresh.
 
-Silver is a full recompute from all Bronze history: labelled postings are
-materialized once, and the three Silver tables are written from that one
-snapshot, so every posting_skills key exists in cleaned_postings.  Gold is a
+Silver is a full recompute from all Bronze history: labelled postings (with
+skills and deciding stages, which the reports read) are written once, and the
+three Silver tables come from that one table, so every posting_skills key
+exists in cleaned_postings.  Gold is a
 full recompute of four count tables from Silver.  Both replace rows and
 schema (as new committed versions) and never write a table the same run
 reads.
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from jobsignal.operators import demand, labels, quality
 from jobsignal.operators.feeds import normalize_array_feed, normalize_paged_feed, union_feeds
 from jobsignal.plans.silver import cleaned_postings, labelled_postings
-from jobsignal.sources.tables import overwrite_table, read_table, snapshot
+from jobsignal.sources.tables import overwrite_table, read_table, table_state
 from jobsignal.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 SILVER_TABLES = ("cleaned_postings", "posting_skills", "skill_dictionary")
@@ -38,15 +39,21 @@ class SilverResult:
 
 
 def build_silver(spark: SparkSession, array_bronze: DataFrame, paged_bronze: DataFrame, warehouse: str,
-                 vocab: Vocabulary = DEFAULT_VOCABULARY, processed_at=None) -> SilverResult:
+                 vocab: Vocabulary = DEFAULT_VOCABULARY, processed_at=None, inputs: str | None = None) -> SilverResult:
     """Recompute cleaned_postings, posting_skills and skill_dictionary from
-    both Bronze tables in full and replace them under ``warehouse``."""
+    both Bronze tables in full and replace them under ``warehouse``.
+
+    ``inputs`` is the identity of the Bronze tables where they lie in the same
+    warehouse (:func:`jobsignal.plans.silver.silver_inputs`, taken before they
+    are read); reports then use the stored tables until it changes.
+    """
     sightings = union_feeds(normalize_array_feed(array_bronze), normalize_paged_feed(paged_bronze))
-    staged = spark.read.parquet(snapshot(labelled_postings(sightings, vocab), spark, "silver-stage"))
+    overwrite_table(labelled_postings(sightings, vocab, with_stages=True), warehouse, "labelled_postings", inputs=inputs)
+    staged = read_table(spark, warehouse, "labelled_postings")
     instant = processed_at or _dt.datetime.now(_dt.timezone.utc)
-    overwrite_table(cleaned_postings(staged, instant), warehouse, "cleaned_postings")
-    overwrite_table(labels.posting_skills(staged), warehouse, "posting_skills")
-    overwrite_table(skill_dictionary(spark, vocab).coalesce(1), warehouse, "skill_dictionary")
+    overwrite_table(cleaned_postings(staged, instant), warehouse, "cleaned_postings", inputs=inputs)
+    overwrite_table(labels.posting_skills(staged), warehouse, "posting_skills", inputs=inputs)
+    overwrite_table(skill_dictionary(spark, vocab).coalesce(1), warehouse, "skill_dictionary", inputs=inputs)
     counts = {t: read_table(spark, warehouse, t).count() for t in SILVER_TABLES}
     return SilverResult(warehouse, counts)
 
@@ -54,6 +61,7 @@ def build_silver(spark: SparkSession, array_bronze: DataFrame, paged_bronze: Dat
 def build_gold(spark: SparkSession, warehouse: str) -> dict[str, int]:
     """Recompute the four Gold count tables from the Silver tables under
     ``warehouse`` and replace them."""
+    inputs = table_state(spark, warehouse, "cleaned_postings").get("inputs")
     postings = read_table(spark, warehouse, "cleaned_postings")
     mentions = demand.mentions_from_tables(
         read_table(spark, warehouse, "posting_skills"), postings, read_table(spark, warehouse, "skill_dictionary"))
@@ -64,7 +72,7 @@ def build_gold(spark: SparkSession, warehouse: str) -> dict[str, int]:
         "skill_demand_by_broad_field": demand.skill_demand_by_broad_field(mentions),
     }
     for name, df in tables.items():
-        overwrite_table(df, warehouse, name)
+        overwrite_table(df, warehouse, name, inputs=inputs)
     return {t: read_table(spark, warehouse, t).count() for t in GOLD_TABLES}
 
 

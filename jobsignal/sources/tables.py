@@ -1,16 +1,19 @@
 """Reading and replacing tables stored as Parquet under a warehouse root.
 
 An input table named ``t`` lives at ``<root>/t.parquet`` (a file or a folder
-of part files).  Tables this library writes live at ``<root>/t/`` as version
-folders with commit markers.  Bronze has one table per feed.
+of part files).  Tables this library writes live at ``<root>/t/`` as folders
+of rows; the latest commit marker names those that make up the table.  Bronze
+has one table per feed.
 """
 
 from __future__ import annotations
 
 import atexit
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Bronze table of each feed.
 BRONZE_TABLES = {"remoteok": "array_sightings", "arbeitnow": "paged_sightings"}
@@ -23,15 +26,24 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one table; Catalyst pushes column pruning and filters into the scan.
 
-    A table written by :func:`overwrite_table` is read at its latest
-    committed version; any other table is the Parquet data at
-    ``<root>/<name>.parquet``.
+    A table written by this library is read at its latest committed version,
+    with the schema that its marker holds (rows older than a column read it as
+    null); any other table is the Parquet data at ``<root>/<name>.parquet``.
     """
+    state = table_state(spark, root, name)
+    if state is None:
+        return spark.read.parquet(table_path(root, name))
+    folder = versioned_path(root, name)
+    schema = StructType.fromJson(state["schema"])
+    return spark.read.schema(schema).parquet(*[f"{folder}/{child}" for child in state["folders"]])
+
+
+def table_state(spark: SparkSession, root: str, name: str) -> dict | None:
+    """What the latest commit says of a table: ``folders``, ``schema`` and the
+    writer's notes.  None for a table that this library did not write."""
     folder = versioned_path(root, name)
     version = latest_version(spark, folder)
-    if version is not None:
-        return spark.read.parquet(f"{folder}/{read_marker(spark, folder, version)}")
-    return spark.read.parquet(table_path(root, name))
+    return None if version is None else json.loads(read_marker(spark, folder, version))
 
 
 def read_bronze(spark: SparkSession, root: str, source: str) -> DataFrame:
@@ -50,6 +62,11 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
 def committed_versions(spark: SparkSession, folder: str) -> list[int]:
     """Version numbers with a commit marker under ``folder/_committed``."""
     p, fs = _fs(spark, folder.rstrip("/") + "/_committed")
@@ -88,29 +105,34 @@ def read_marker(spark: SparkSession, folder: str, version: int) -> str:
         stream.close()
 
 
-def overwrite_table(df: DataFrame, root: str, name: str, partition_by: tuple[str, ...] = ()) -> str:
-    """Replace a table's rows and schema.
-
-    The rows go to a new, uniquely named version folder, then a commit
-    marker naming it makes it the current version: readers switch
-    atomically, a failed attempt leaves only an uncommitted folder, and
-    nothing is deleted (older versions stay until a retention policy
-    removes them).
-    """
-    spark = spark_of(df)
+def _write_version(df: DataFrame, root: str, name: str, kept: list[str], schema: StructType, notes: dict) -> None:
+    spark = df.sparkSession
     folder = versioned_path(root, name)
     version = (latest_version(spark, folder) or 0) + 1
     child = f"v{version:06d}-{uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{folder}/{child}")
-    commit_version(spark, folder, version, child)
-    return f"{folder}/{child}"
+    df.write.mode("errorifexists").parquet(f"{folder}/{child}")
+    state = {"folders": [*kept, child], "schema": schema.jsonValue(), **notes}
+    commit_version(spark, folder, version, json.dumps(state))
+
+
+def overwrite_table(df: DataFrame, root: str, name: str, **notes) -> None:
+    """Replace a table's rows and schema; ``notes`` are kept with the commit.
+
+    The rows go to a new, uniquely named folder, then a commit marker naming
+    it makes it the current version: readers switch atomically, a failed
+    attempt leaves only an uncommitted folder, and nothing is deleted (older
+    versions stay until a retention policy removes them).
+    """
+    _write_version(df, root, name, [], df.schema, notes)
 
 
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
+def append_table(df: DataFrame, root: str, name: str, **notes) -> None:
+    """Add rows to a table, committed like :func:`overwrite_table`.  Columns
+    that the table lacks are added to its schema; none is dropped."""
+    state = table_state(df.sparkSession, root, name) or {"folders": [], "schema": StructType().jsonValue()}
+    old = StructType.fromJson(state["schema"])
+    schema = StructType([*old.fields, *[f for f in df.schema.fields if f.name not in old.names]])
+    _write_version(df, root, name, state["folders"], schema, notes)
 
 
 def scratch_root(spark: SparkSession) -> str:
