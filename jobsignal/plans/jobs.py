@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from jobsignal.functions.parsing import epoch_to_timestamp as _epoch_col
 from jobsignal.functions.parsing import parse_tags as parse_tags_col
 from jobsignal.functions.text import clean_description as clean_description_col
-from jobsignal.operators import analytics, demand, learned, quality, report, reports, reviews, similarity, terms
+from jobsignal.operators import analytics, demand, learned, openings, quality, report, reports, reviews, rule_changes, similarity, terms
 from jobsignal.operators import dedup as dedup_ops
 from jobsignal.operators import feeds, labels
 from jobsignal.plans.silver import (
@@ -28,7 +28,7 @@ from jobsignal.plans.silver import (
 )
 from jobsignal.session import configure
 from jobsignal.plans import warehouse as warehouse_jobs
-from jobsignal.sources.tables import new_scratch_folder, read_bronze, read_table, snapshot
+from jobsignal.sources.tables import new_scratch_folder, overwrite_table, read_bronze, read_table, snapshot
 from jobsignal.vocabulary import DEFAULT_VOCABULARY
 
 
@@ -434,3 +434,23 @@ def visa_sponsorship_share(spark: SparkSession, root: str) -> DataFrame:
 
 def salary_by_domain(spark: SparkSession, root: str) -> DataFrame:
     return analytics.salary_by_domain(read_bronze(configure(spark), root, "remoteok"), _labelled(spark, root))
+
+
+def job_openings(spark: SparkSession, root: str, gap_days: int = 14) -> DataFrame:
+    """The opening of each posting, with renewed ads joined."""
+    return openings.job_openings(_postings(spark, root), gap_days)
+
+
+def rule_change_impact(spark: SparkSession, root: str, terms_by_label: dict[str, tuple[str, ...]] | None = None,
+                       warehouse: str | None = None) -> DataFrame:
+    """Postings per old and new label under a proposed rule change.
+
+    The postings that move are listed in the table ``moved_postings`` of
+    ``warehouse`` (default: a new folder under the shared scratch root).
+    Stored Silver and Gold are not touched.
+    """
+    target = warehouse or new_scratch_folder(configure(spark), "rule-change")
+    added = rule_changes.PROPOSED_TERMS if terms_by_label is None else terms_by_label
+    both = spark.read.parquet(snapshot(rule_changes.relabelled(_labelled(spark, root), added), spark, "relabelled"))
+    overwrite_table(both.where("old_label <> new_label"), target, "moved_postings")
+    return rule_changes.rule_change_impact(both)

@@ -105,14 +105,14 @@ def read_marker(spark: SparkSession, folder: str, version: int) -> str:
         stream.close()
 
 
-def _write_version(df: DataFrame, root: str, name: str, kept: list[str], schema: StructType, notes: dict) -> None:
+def _write_version(df: DataFrame, root: str, name: str, schema: StructType, state: dict) -> None:
     spark = df.sparkSession
     folder = versioned_path(root, name)
     version = (latest_version(spark, folder) or 0) + 1
     child = f"v{version:06d}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(f"{folder}/{child}")
-    state = {"folders": [*kept, child], "schema": schema.jsonValue(), **notes}
-    commit_version(spark, folder, version, json.dumps(state))
+    folders = [*state.get("folders", []), child]
+    commit_version(spark, folder, version, json.dumps({**state, "folders": folders, "schema": schema.jsonValue()}))
 
 
 def overwrite_table(df: DataFrame, root: str, name: str, **notes) -> None:
@@ -123,16 +123,17 @@ def overwrite_table(df: DataFrame, root: str, name: str, **notes) -> None:
     attempt leaves only an uncommitted folder, and nothing is deleted (older
     versions stay until a retention policy removes them).
     """
-    _write_version(df, root, name, [], df.schema, notes)
+    _write_version(df, root, name, df.schema, notes)
 
 
 def append_table(df: DataFrame, root: str, name: str, **notes) -> None:
     """Add rows to a table, committed like :func:`overwrite_table`.  Columns
-    that the table lacks are added to its schema; none is dropped."""
+    that the table lacks are added to its schema; none is dropped.  Earlier
+    notes stay unless given anew."""
     state = table_state(df.sparkSession, root, name) or {"folders": [], "schema": StructType().jsonValue()}
     old = StructType.fromJson(state["schema"])
     schema = StructType([*old.fields, *[f for f in df.schema.fields if f.name not in old.names]])
-    _write_version(df, root, name, state["folders"], schema, notes)
+    _write_version(df, root, name, schema, state | notes)
 
 
 def scratch_root(spark: SparkSession) -> str:
