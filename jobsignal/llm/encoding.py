@@ -41,11 +41,19 @@ class UnitIds(dict):
     """The ids of a unit; the tokenizer's model gives them at first sight.
 
     Remembers up to ``limit`` units.  Text repeats its words, so most are
-    looked up.  A million units take about 200 MB.
+    looked up.  A million units take about 200 MB.  Added tokens, which the
+    model does not know, are units from the start; ``added`` finds them.
     """
 
     def __init__(self, spec: str, limit: int = 1_000_000):
-        self.model = Tokenizer.from_str(spec).model
+        self.tokenizer = Tokenizer.from_str(spec)
+        self.model = self.tokenizer.model
+        tokens = self.tokenizer.get_added_tokens_decoder()
+        self.update((token.content, np.array([k], dtype=IDS).tobytes()) for k, token in tokens.items())
+        # The longest first, since one may begin with another.
+        self.added = re.compile("|".join(map(re.escape, sorted(self, key=len, reverse=True))) or "(?!)")
+        # Whether what stands around an added token decides where it matches.
+        self.added_look_around = any(t.lstrip or t.rstrip or t.single_word for t in tokens.values())
         self.characters = byte_characters()
         self.limit = limit
 
@@ -64,6 +72,17 @@ def unit_ids(spec: str) -> UnitIds:
 
 
 def encode(text: str, units: UnitIds) -> bytes:
-    """The ids of a text as little-endian unsigned 32-bit integers, without
-    special tokens, whose strings count as ordinary text."""
-    return b"".join(map(units.__getitem__, UNITS.findall(text)))
+    """The ids of a text as little-endian unsigned 32-bit integers.
+
+    As in the tokenizer's own ``encode``, the string of an added token, such as
+    an end-of-text mark, becomes that token; none are put around the text.
+    """
+    ids, start = [], 0
+    for token in units.added.finditer(text):
+        if units.added_look_around:
+            return np.array(units.tokenizer.encode(text, add_special_tokens=False).ids, dtype=IDS).tobytes()
+        ids += map(units.__getitem__, UNITS.findall(text, start, token.start()))
+        ids.append(units[token[0]])
+        start = token.end()
+    ids += map(units.__getitem__, UNITS.findall(text, start))
+    return b"".join(ids)

@@ -4,7 +4,7 @@ import zlib
 import numpy as np
 import pytest
 import zstandard
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from jobsignal.llm import packing, token_files
 from jobsignal.llm.encoding import IDS, UnitIds, encode, tokenizer_spec
@@ -18,7 +18,6 @@ def spec():
 @pytest.fixture(scope="module")
 def plain(spec):
     tokenizer = Tokenizer.from_str(spec)
-    tokenizer.encode_special_tokens = True
     return lambda text: np.array(tokenizer.encode(text or "", add_special_tokens=False).ids, dtype=IDS)
 
 
@@ -26,11 +25,22 @@ def test_units_encode_like_the_whole_text(spec, plain, texts):
     rng, units = random.Random(0), UnitIds(spec, limit=50)
     signs = " \n\t\r'sabctre1290.,!?\x85\xa0 　​\x1c᠎éß漢字😀<|>_²Ⅷ\x00\x7f\xad"
     random_texts = ["".join(rng.choices(signs, k=rng.randint(0, 30))) for _ in range(3000)]
-    for text in [*random_texts, "a <|endoftext|> b", *[t or "" for t in texts]]:
+    for text in [*random_texts, *[t or "" for t in texts]]:
         assert encode(text, units) == plain(text).tobytes()
     assert len(units) <= 50
 
 
+@pytest.mark.parametrize("flags", [{}, {"lstrip": True}, {"rstrip": True}, {"single_word": True}])
+def test_added_tokens_match_inside_texts(spec, flags):
+    tokenizer = Tokenizer.from_str(spec)
+    tokenizer.add_tokens([AddedToken("<|end", normalized=False, **flags), AddedToken("<|endofline|>", normalized=False)])
+    rng, units = random.Random(0), UnitIds(tokenizer.to_str())
+    parts = ["<|endoftext|>", "<|endofline|>", "<|end", "<|", "|>", " ", "  ", "\n", "a", "é", "'s", "1"]
+    for text in ["<|endoftext|>", "a <|endoftext|> b", *("".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(2000))]:
+        assert encode(text, units) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype=IDS).tobytes()
+    assert encode("<|endoftext|>", units) == np.array([50256], dtype=IDS).tobytes()
+
+
 def test_round_trip_through_files(docs, texts, spec, plain):
     start, expected = 0, []
     for k, text in enumerate(texts):
