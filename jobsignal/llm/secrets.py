@@ -16,7 +16,9 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 # Only candidates: what they decode to decides.
-PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+# In JSON, settings and source code, line breaks (and slashes) of a key are escaped, once or more.
+PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----((?:[A-Za-z0-9+/=\s]++|\\++[nr/\s])++)-----END \1-----")
+ESCAPES = re.compile(r"\\+[nr]?")
 SIGNED = re.compile(r"(?<![\w-])(eyJ[\w-]+)\.([\w-]+)\.([\w-]+)", re.A)
 ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}={0,2}")
 KINDS = ["assign", "access", "hex", "pem", "signed", "key"]
@@ -80,7 +82,7 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     found += [(1, m) for m in ACCESS.finditer(text)] if "AKIA" in text else []
     found += [(2, m) for m in HEX.finditer(text)]
     if "-----BEGIN" in text:
-        found += [(3, m) for m in PEM.finditer(text) if is_private_key(decoded(m[2]))]
+        found += [(3, m) for m in PEM.finditer(text) if is_private_key(decoded(ESCAPES.sub("", m[2])))]
     if "eyJ" in text:
         found += [(4, m) for m in SIGNED.finditer(text) if is_signed_token(m[1], m[2])]
     for m in ENCODED.finditer(text):

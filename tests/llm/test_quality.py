@@ -2,9 +2,11 @@ import base64
 import json
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from jobsignal.llm import compression_quality, jobs, quality_rules, secrets
@@ -94,6 +96,18 @@ def test_structure_decides():
     assert kinds(encoded(KEY[:-1])) == kinds(encoded(bytes(range(200)))) == []
 
 
+@pytest.mark.parametrize("line_break", ["\n", "\r\n"])
+def test_keys_with_escaped_line_breaks(line_break):
+    lines = textwrap.wrap(base64.b64encode(KEY).decode(), 64)
+    pem = line_break.join(["-----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----", ""])
+    account = json.dumps({"type": "service_account", "private_key": pem})
+    for text in [account, json.dumps(account), account.replace("/", "\\/"), f"KEY={pem!r}"]:
+        start, end = text.index("-----BEGIN"), text.rindex("-----") + 5
+        assert f"pem:{start}:{end}" in [s for _, _, s in secrets.find_secrets(text)]
+    broken = account.replace(lines[1], lines[1][:-4])
+    assert not any(s.startswith("pem") for _, _, s in secrets.find_secrets(broken))
+
+
 def test_base_patterns_match_plain_search(spark):
     rng = random.Random(3)
     parts = ["password", "PassWD", "ſecret", "token", "api_key", "apikey", '"', "'", " ", ":", "=", "AKIA", "ABCDEF123456", "0123456789abcdef", "a.b-c/+", "é", "\n"]
