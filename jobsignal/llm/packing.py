@@ -8,6 +8,7 @@ their loosely filled sequences with each other and pack those again.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 
@@ -107,25 +108,28 @@ def pack_group(frame: pd.DataFrame, capacity: int) -> pd.DataFrame:
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, group_size: int) -> DataFrame:
-    """Places for ``pieces`` (``uid``, ``length``): adds ``sequence_id`` and ``offset``."""
+    """Places for ``pieces`` (``uid``, ``length``): adds ``sequence_id`` and ``offset``.
+
+    Each round deals the pieces of open sequences into new groups, until one
+    group holds them all or a round saves no sequence.
+    """
     schema = "grp long, uid long, length long, sequence long, offset long, open boolean"
-    left, groups, rounds = pieces, None, []
-    while True:
-        size = left.count()
+    left, size, sequences, groups, rounds = pieces, pieces.count(), math.inf, math.inf, []
+    while size or not rounds:
         count = max(1, -(-size // group_size))
-        if groups is not None and (count >= groups or not size):
-            rounds.append(left.select("uid", "sequence_id", "offset"))  # no fewer groups: their packing holds
-            break
-        groups = count
-        keyed = left.select(F.pmod(F.xxhash64("uid", F.lit(len(rounds))), F.lit(groups)).alias("grp"), "uid", "length")
+        keyed = left.select(F.pmod(F.xxhash64("uid", F.lit(len(rounds))), F.lit(count)).alias("grp"), "uid", "length")
         packed = keyed.groupBy("grp").applyInPandas(lambda frame: pack_group(frame, capacity), schema)
-        number = F.lit(len(rounds)) * F.lit(2**56) + F.col("grp") * F.lit(2**24) + F.col("sequence")
+        number = F.lit(len(rounds)) * F.lit(2**51) + F.col("grp") * F.lit(2**24) + F.col("sequence")
         packed = stored(packed.withColumn("sequence_id", number), "packed-pieces")
-        done = packed if groups == 1 else packed.where("not open")
-        rounds.append(done.select("uid", "sequence_id", "offset"))
-        if groups == 1:
+        first = F.col("offset") == 0  # one piece of each sequence
+        now, size, still_open = packed.agg(F.count_if(first), F.count_if("open"), F.count_if(first & F.col("open"))).first()
+        if now > sequences or now == sequences and count >= groups:
+            rounds.append(left.select("uid", "sequence_id", "offset"))  # nothing saved: the packing before holds
+            break
+        rounds.append((packed if count == 1 else packed.where("not open")).select("uid", "sequence_id", "offset"))
+        if count == 1:
             break
-        left = packed.where("open")
+        left, sequences, groups = packed.where("open"), still_open, count
     out = rounds[0]
     for more in rounds[1:]:
         out = out.unionByName(more)

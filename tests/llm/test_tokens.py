@@ -103,6 +103,20 @@ def test_bounds_hold_and_certify():
     assert packing.fewest_sequences(np.array([34] * 8), 100) == 4
 
 
+def test_groups_exchange_while_it_saves_sequences(spark):
+    two = np.random.default_rng(0).integers(21, 40, (60, 2))
+    lengths = np.hstack([two, 100 - two.sum(1, keepdims=True)]).ravel().tolist()
+    pieces = spark.createDataFrame(list(enumerate(lengths)), "uid long, length long")
+    rows = packing.pack_pieces(pieces, capacity=100, group_size=90).collect()
+    used = {}
+    for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == used.get(r.sequence_id, 0)
+        used[r.sequence_id] = r.offset + lengths[r.uid]
+    assert sorted(r.uid for r in rows) == list(range(len(lengths)))
+    assert max(used.values()) <= 100
+    assert len(used) <= 63  # 64 if both groups keep their first packing
+
+
 def test_odd_rows(odd_docs, no_docs, spec):
     assert token_files.token_file_round_trip(no_docs, spec).count() == packing.pack_documents(no_docs, spec).count() == 0
     read = token_files.token_file_round_trip(odd_docs, spec).collect()
