@@ -197,7 +197,7 @@ def end_digests(ends: DataFrame) -> DataFrame:
     return joined.repartition("k1", "k2").sortWithinPartitions("k1", "k2", "first").mapInArrow(digests, "k1 long, k2 long, ends_sha256 string")
 
 
-def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, shard_convs: int = 1000, queue_limit: int = 200_000) -> DataFrame:
+def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, shard_convs: int = 100, queue_limit: int = 200_000) -> DataFrame:
     """One row for each distinct sequence of first turns (role and text).
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``, taken as
