@@ -20,13 +20,13 @@ MAX_EPOCH_SECONDS = 253402300799
 def parse_json(text: Column) -> Column:
     """A VARIANT if the text is exactly one JSON value, else null.
 
-    Spark's parser ignores what follows a value, so the text is parsed as the
-    only element of an array that more must follow.
+    Spark's parser ignores what follows a value, so the text is parsed twice: as
+    the first of two array elements and as the only member of an object.  Text
+    that closes one of these early cannot fit the other.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit('{"v":['), text, F.lit('],"end":1}')))
-    one = F.size(F.try_variant_get(wrapped, "$.v", "array<variant>")) == 1
-    whole = one & F.try_variant_get(wrapped, "$.end", "int").isNotNull()
-    return F.when(whole, F.try_variant_get(wrapped, "$.v[0]", "variant"))
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))), "$", "array<variant>")
+    member = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))), "$", "map<string,variant>")
+    return F.when((F.size(pair) == 2) & (F.size(member) == 1), pair[0])
 
 
 def parse_tags(col: Column) -> Column:

@@ -7,6 +7,8 @@ top skills.  Everything derives from the same Silver snapshot.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,3 +54,26 @@ def report_dataset(spark: SparkSession, labelled: DataFrame, n: int = 10,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("section", "label", F.col("position").cast("int"), F.col("value").cast("long"), "skills")
+
+
+def stored_report(postings: DataFrame, dictionary: DataFrame, domain_summary: DataFrame, field_summary: DataFrame,
+                  domain_demand: DataFrame, field_demand: DataFrame, n: int = 10,
+                  vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame:
+    """The page's figures from stored Silver and Gold tables, one row for each.
+
+    Nothing is extracted or labelled again, so Bronze need not exist any more.
+    Gives ``section``, ``label``, ``skill``, ``position`` and ``value``.
+    """
+    head = reports.headline_metrics(postings, 0, vocab).crossJoin(dictionary.agg(F.count("*").alias("skills")))  # one row each
+    head = head.withColumn("skill_count", F.col("skills")).drop("skills")
+    figures = F.array(*[F.struct(F.lit(c).alias("label"), F.col(c).cast("long").alias("value")) for c in head.columns])
+    empty = F.lit(None)
+    parts = [head.select(F.inline(figures)).select(F.lit("headline").alias("section"), "label", empty.alias("skill"), empty.alias("position"), "value")]
+    for section, label, ordered in (("domain_overview", "domain", reports.domain_overview_order(domain_summary, vocab)),
+                                    ("field_overview", "broad_field", reports.field_overview_order(field_summary, vocab))):
+        parts.append(ordered.select(F.lit(section), label, empty, "position", "posting_count"))
+    for section, label, top in (("domain_skills", "domain", reports.top_n_skills_per_domain(domain_demand, n, vocab)),
+                                ("field_skills", "broad_field", reports.top_n_skills_per_broad_field(field_demand, n, vocab))):
+        parts.append(top.select(F.lit(section), label, "skill", "rank", "mention_count"))
+    return reduce(DataFrame.union, parts).select(
+        "section", "label", F.col("skill").cast("string"), F.col("position").cast("int"), F.col("value").cast("long"))

@@ -7,7 +7,6 @@ clean description -> extract skills -> domain and broad field.
 from __future__ import annotations
 
 import dataclasses
-import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +17,13 @@ from jobsignal.operators.feeds import normalize_array_feed, normalize_paged_feed
 from jobsignal.operators.labels import with_labels, with_skills
 from jobsignal.sources.tables import (
     BRONZE_TABLES,
+    complete_writes,
+    is_written,
     read_bronze,
     read_table,
     scratch_root,
     snapshot,
     table_path,
-    table_state,
     table_version,
 )
 from jobsignal.vocabulary import DEFAULT_VOCABULARY, Vocabulary
@@ -61,24 +61,10 @@ def cleaned_postings(labelled: DataFrame, processed_at=None) -> DataFrame:
     return labelled.select(*CLEANED_POSTING_COLUMNS, stamp.alias("_silver_processed_at"))
 
 
-def silver_inputs(spark: SparkSession, root: str, vocab: Vocabulary = DEFAULT_VOCABULARY) -> str:
-    """Identity of what Silver is made from: both Bronze tables as they are
-    now under ``root``, and the rules."""
-    bronze = []
-    for table in BRONZE_TABLES.values():
-        state = table_state(spark, root, table)
-        bronze.append(state["folders"] if state else table_version(spark, [table_path(root, table)]))
-    rules = json.dumps(dataclasses.asdict(vocab), default=sorted)
-    return hashlib.sha256(json.dumps([bronze, rules]).encode()).hexdigest()
-
-
-def current_table(spark: SparkSession, root: str, name: str, vocab: Vocabulary = DEFAULT_VOCABULARY) -> DataFrame | None:
-    """A stored Silver or Gold table, if it was built from the Bronze tables
-    and rules of now; else None."""
-    state = table_state(spark, root, name)
-    if state is None or state.get("inputs") != silver_inputs(spark, root, vocab):
-        return None
-    return read_table(spark, root, name)
+def bronze_version(spark: SparkSession, root: str) -> str:
+    """Identity of both Bronze tables as they are now under ``root``."""
+    found = [complete_writes(spark, root, table) or table_version(spark, [table_path(root, table)]) for table in BRONZE_TABLES.values()]
+    return json.dumps(found)
 
 
 _SNAPSHOTS: dict[tuple, str] = {}
@@ -91,14 +77,15 @@ def silver_snapshot(spark: SparkSession, root: str, vocab: Vocabulary = DEFAULT_
     Every report reads this table instead of re-running extraction: the text
     rules run once per posting, filters on labels cannot be pushed back into
     the rule expressions, and a lost executor recomputes from written files.
-    It is the stored Silver under ``root`` where that is current.  Otherwise it
-    is written to the session's shared checkpoint folder, once per process and
-    version of the Bronze tables and rules.
+    Where Silver has been built under ``root``, it is that table, as of its last
+    build; neither Bronze nor rules are looked at.  Otherwise it is written to
+    the session's shared checkpoint folder, once per process and version of the
+    Bronze tables and rules.
     """
-    stored = current_table(spark, root, "labelled_postings", vocab)
-    if stored is not None:
-        return stored
-    key = (scratch_root(spark), silver_inputs(spark, root, vocab))
+    if is_written(spark, root, "labelled_postings"):
+        return read_table(spark, root, "labelled_postings")
+    rules = json.dumps(dataclasses.asdict(vocab), default=sorted)
+    key = (scratch_root(spark), root, bronze_version(spark, root), rules)
     path = _SNAPSHOTS.get(key)
     if path is None:
         labelled = labelled_postings(bronze_sightings(spark, root), vocab, with_stages=True)

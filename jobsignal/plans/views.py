@@ -7,7 +7,7 @@ table names, so analysts can write plain SQL against them, for example::
     spark.sql("SELECT domain, posting_count FROM domain_summary WHERE domain <> 'other/uncategorized'")
 
 Every view is lazy.  Silver and Gold views read the stored tables where these
-are current, and are computed from Bronze otherwise.
+have been built, and are computed from Bronze otherwise.
 """
 
 from __future__ import annotations
@@ -16,9 +16,9 @@ from pyspark.sql import SparkSession
 
 from jobsignal.operators import demand
 from jobsignal.plans import jobs
-from jobsignal.plans.silver import CLEANED_POSTING_COLUMNS, current_table
+from jobsignal.plans.silver import CLEANED_POSTING_COLUMNS
 from jobsignal.plans.warehouse import skill_dictionary
-from jobsignal.sources.tables import BRONZE_TABLES, read_table
+from jobsignal.sources.tables import BRONZE_TABLES, is_written, read_table
 
 
 def register_views(spark: SparkSession, root: str) -> list[str]:
@@ -38,8 +38,7 @@ def register_views(spark: SparkSession, root: str) -> list[str]:
     }
     views["mentions_with_labels"] = mentions
     for name, df in computed.items():
-        stored = current_table(spark, root, name)
-        views[name] = df if stored is None else stored
+        views[name] = read_table(spark, root, name) if is_written(spark, root, name) else df
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     return sorted(views)

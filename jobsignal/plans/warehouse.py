@@ -5,22 +5,23 @@ skills and deciding stages, which the reports read) are written once, and the
 three Silver tables come from that one table, so every posting_skills key
 exists in cleaned_postings.  Gold is a
 full recompute of four count tables from Silver.  Both replace rows and
-schema (as new committed versions) and never write a table the same run
-reads.
+schema.  Rows are counted while they are written.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsignal.operators import demand, labels, quality
+from jobsignal.operators.report import stored_report
 from jobsignal.operators.feeds import normalize_array_feed, normalize_paged_feed, union_feeds
 from jobsignal.plans.silver import cleaned_postings, labelled_postings
-from jobsignal.sources.tables import overwrite_table, read_table, table_state
+from jobsignal.sources.tables import overwrite_table, read_table, snapshot
 from jobsignal.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 SILVER_TABLES = ("cleaned_postings", "posting_skills", "skill_dictionary")
@@ -39,41 +40,58 @@ class SilverResult:
 
 
 def build_silver(spark: SparkSession, array_bronze: DataFrame, paged_bronze: DataFrame, warehouse: str,
-                 vocab: Vocabulary = DEFAULT_VOCABULARY, processed_at=None, inputs: str | None = None) -> SilverResult:
+                 vocab: Vocabulary = DEFAULT_VOCABULARY, processed_at=None) -> SilverResult:
     """Recompute cleaned_postings, posting_skills and skill_dictionary from
-    both Bronze tables in full and replace them under ``warehouse``.
-
-    ``inputs`` is the identity of the Bronze tables where they lie in the same
-    warehouse (:func:`jobsignal.plans.silver.silver_inputs`, taken before they
-    are read); reports then use the stored tables until it changes.
-    """
+    both Bronze tables in full and replace them under ``warehouse``."""
     sightings = union_feeds(normalize_array_feed(array_bronze), normalize_paged_feed(paged_bronze))
-    overwrite_table(labelled_postings(sightings, vocab, with_stages=True), warehouse, "labelled_postings", inputs=inputs)
+    overwrite_table(labelled_postings(sightings, vocab, with_stages=True), warehouse, "labelled_postings")
     staged = read_table(spark, warehouse, "labelled_postings")
     instant = processed_at or _dt.datetime.now(_dt.timezone.utc)
-    overwrite_table(cleaned_postings(staged, instant), warehouse, "cleaned_postings", inputs=inputs)
-    overwrite_table(labels.posting_skills(staged), warehouse, "posting_skills", inputs=inputs)
-    overwrite_table(skill_dictionary(spark, vocab).coalesce(1), warehouse, "skill_dictionary", inputs=inputs)
-    counts = {t: read_table(spark, warehouse, t).count() for t in SILVER_TABLES}
-    return SilverResult(warehouse, counts)
+    return SilverResult(warehouse, write_tables(warehouse, {
+        "cleaned_postings": cleaned_postings(staged, instant),
+        "posting_skills": labels.posting_skills(staged),
+        "skill_dictionary": skill_dictionary(spark, vocab).coalesce(1),
+    }))
+
+
+def write_tables(warehouse: str, tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Replace several tables at the same time; returns their row counts."""
+    with ThreadPoolExecutor(len(tables)) as pool:
+        counts = pool.map(lambda name: overwrite_table(tables[name], warehouse, name), tables)
+        return dict(zip(tables, counts, strict=True))
+
+
+def gold_tables(postings: DataFrame, mentions: DataFrame) -> dict[str, DataFrame]:
+    """The four count tables.  Postings and mentions are each read once: their
+    grouping sets count by domain and by broad field in one pass."""
+    keys = ["domain", "broad_field"]
+    summaries = postings.groupingSets([["domain"], ["broad_field"]], *keys).agg(
+        F.grouping("domain").alias("by_field"), F.count(F.lit(1)).alias("posting_count"))
+    demands = mentions.groupingSets([["domain", "skill", "category"], ["broad_field", "skill", "category"]], *keys, "skill", "category").agg(
+        F.grouping("domain").alias("by_field"), F.count(F.lit(1)).alias("mention_count"))
+    spark, found = postings.sparkSession, {}
+    for df, names, columns in ((summaries, ("domain_summary", "broad_field_summary"), ["posting_count"]),
+                               (demands, ("skill_demand_by_domain", "skill_demand_by_broad_field"), ["skill", "category", "mention_count"])):
+        counted = spark.read.schema(df.schema).parquet(snapshot(df, spark, "counts"))
+        for by_field, name in enumerate(names):
+            found[name] = counted.where(F.col("by_field") == by_field).select(keys[by_field], *columns).coalesce(1)
+    return found
 
 
 def build_gold(spark: SparkSession, warehouse: str) -> dict[str, int]:
     """Recompute the four Gold count tables from the Silver tables under
     ``warehouse`` and replace them."""
-    inputs = table_state(spark, warehouse, "cleaned_postings").get("inputs")
     postings = read_table(spark, warehouse, "cleaned_postings")
     mentions = demand.mentions_from_tables(
         read_table(spark, warehouse, "posting_skills"), postings, read_table(spark, warehouse, "skill_dictionary"))
-    tables = {
-        "domain_summary": demand.domain_summary(postings),
-        "skill_demand_by_domain": demand.skill_demand_by_domain(mentions),
-        "broad_field_summary": demand.broad_field_summary(postings),
-        "skill_demand_by_broad_field": demand.skill_demand_by_broad_field(mentions),
-    }
-    for name, df in tables.items():
-        overwrite_table(df, warehouse, name, inputs=inputs)
-    return {t: read_table(spark, warehouse, t).count() for t in GOLD_TABLES}
+    return write_tables(warehouse, gold_tables(postings, mentions))
+
+
+def warehouse_report(spark: SparkSession, warehouse: str, n: int = 10) -> DataFrame:
+    """The published page's figures, read from the stored Silver and Gold tables alone."""
+    tables = ("cleaned_postings", "skill_dictionary", "domain_summary", "broad_field_summary",
+              "skill_demand_by_domain", "skill_demand_by_broad_field")
+    return stored_report(*[read_table(spark, warehouse, name) for name in tables], n)
 
 
 def gold_long_form(spark: SparkSession, warehouse: str) -> DataFrame:

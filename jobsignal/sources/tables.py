@@ -1,139 +1,143 @@
-"""Reading and replacing tables stored as Parquet under a warehouse root.
-
-An input table named ``t`` lives at ``<root>/t.parquet`` (a file or a folder
-of part files).  Tables this library writes live at ``<root>/t/`` as folders
-of rows; the latest commit marker names those that make up the table.  Bronze
-has one table per feed.
+"""Tables as folders that Spark's own writers fill.
+
+An input table named ``t`` is the Parquet data at ``<root>/t.parquet``.  A table
+that this library writes lies at ``<root>/t/``.  Each write is one folder below
+it, which counts from the moment Spark has put its ``_SUCCESS`` file there: a
+write that failed is never read, and readers see a table's old rows until the
+new ones are complete.  Replacing a table starts anew with a ``full`` folder,
+appending adds a ``load`` folder.  Nothing is deleted; expiring folders before
+the latest ``full`` one is left to the storage's retention policy.
+
+Files have the session's default format (``spark.sql.sources.default``, Parquet
+unless set).  A table has one writer at a time.  Bronze has one table per feed.
 """
 
 from __future__ import annotations
 
 import atexit
-import json
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Bronze table of each feed.
 BRONZE_TABLES = {"remoteok": "array_sightings", "arbeitnow": "paged_sightings"}
+# Stands for the rows that a table had before its first load.
+EARLIER = "earlier"
 
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one table; Catalyst pushes column pruning and filters into the scan.
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    A table written by this library is read at its latest committed version,
-    with the schema that its marker holds (rows older than a column read it as
-    null); any other table is the Parquet data at ``<root>/<name>.parquet``.
-    """
-    state = table_state(spark, root, name)
-    if state is None:
-        return spark.read.parquet(table_path(root, name))
-    folder = versioned_path(root, name)
-    schema = StructType.fromJson(state["schema"])
-    return spark.read.schema(schema).parquet(*[f"{folder}/{child}" for child in state["folders"]])
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
 
-def table_state(spark: SparkSession, root: str, name: str) -> dict | None:
-    """What the latest commit says of a table: ``folders``, ``schema`` and the
-    writer's notes.  None for a table that this library did not write."""
-    folder = versioned_path(root, name)
-    version = latest_version(spark, folder)
-    return None if version is None else json.loads(read_marker(spark, folder, version))
 
+def complete_writes(spark: SparkSession, root: str, name: str) -> list[str]:
+    """The folders that make up a written table, in the order of their writing."""
+    p, fs = _fs(spark, f"{root.rstrip('/')}/{name}/*/_SUCCESS")
+    folders = sorted(status.getPath().getParent().getName() for status in fs.globStatus(p) or [])
+    last_full = max((k for k, folder in enumerate(folders) if "-full-" in folder), default=0)
+    return folders[last_full:]
 
-def read_bronze(spark: SparkSession, root: str, source: str) -> DataFrame:
-    if source not in BRONZE_TABLES:
-        raise ValueError(f"unknown feed {source!r}; expected one of {sorted(BRONZE_TABLES)}")
-    return read_table(spark, root, BRONZE_TABLES[source])
 
+def _write(df: DataFrame, root: str, name: str, kind: str, tag: str) -> int:
+    before = complete_writes(df.sparkSession, root, name)
+    number = int(before[-1].split("-")[0]) + 1 if before else 1
+    folder = f"{number:08d}-{kind}-{uuid.uuid4().hex[:12]}" + f"-{tag}" * bool(tag)
+    written = Observation()
+    df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").save(f"{root.rstrip('/')}/{name}/{folder}")
+    return written.get["rows"]
 
-def versioned_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}"
 
+def overwrite_table(df: DataFrame, root: str, name: str) -> int:
+    """Replace a table's rows and schema; ``df`` may read the table itself.
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    Returns the number of rows, counted while they are written.
+    """
+    return _write(df, root, name, "full", "")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
-    return fs.exists(p)
+def append_table(df: DataFrame, root: str, name: str, tag: str = "") -> int:
+    """Add rows to a table; the name of their load ends in ``tag``.  Returns their number.
+
+    Columns that the table lacks are added to it; rows older than a column read
+    it as null.  A load should have all columns that are known by then.
+    """
+    return _write(df, root, name, "load", tag)
 
 
-def committed_versions(spark: SparkSession, folder: str) -> list[int]:
-    """Version numbers with a commit marker under ``folder/_committed``."""
-    p, fs = _fs(spark, folder.rstrip("/") + "/_committed")
-    if not fs.exists(p):
-        return []
-    return sorted(int(st.getPath().getName()) for st in fs.listStatus(p) if st.getPath().getName().isdigit())
+def is_written(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether this library has written the table under ``root``."""
+    return bool(complete_writes(spark, root, name))
 
 
-def latest_version(spark: SparkSession, folder: str) -> int | None:
-    versions = committed_versions(spark, folder)
-    return versions[-1] if versions else None
+def _rows_before_loads(spark: SparkSession, root: str, name: str, folders: list[str]) -> bool:
+    return not any("-full-" in folder for folder in folders) and path_exists(spark, table_path(root, name))
 
 
-def commit_version(spark: SparkSession, folder: str, version: int, payload: str = "") -> None:
-    """Create the commit marker of ``version``; readers see it from then on.
+def table_loads(spark: SparkSession, root: str, name: str) -> list[str]:
+    """The names of a table's loads, in their order; ``EARLIER`` are the rows from before."""
+    folders = complete_writes(spark, root, name)
+    return [EARLIER] * _rows_before_loads(spark, root, name, folders) + folders
 
-    Markers are only ever created, never replaced, so a reader sees either
-    the previous version or the new one, never a partial write.
-    """
-    p, fs = _fs(spark, f"{folder.rstrip('/')}/_committed/{version:06d}")
-    out = fs.create(p, False)
-    try:
-        out.write(bytearray(payload, "utf-8"))
-    finally:
-        out.close()
-
-
-def read_marker(spark: SparkSession, folder: str, version: int) -> str:
-    p, fs = _fs(spark, f"{folder.rstrip('/')}/_committed/{version:06d}")
-    stream = fs.open(p)
-    try:
-        jvm = spark.sparkContext._jvm
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return "\n".join(iter(reader.readLine, None))
-    finally:
-        stream.close()
-
-
-def _write_version(df: DataFrame, root: str, name: str, schema: StructType, state: dict) -> None:
-    spark = df.sparkSession
-    folder = versioned_path(root, name)
-    version = (latest_version(spark, folder) or 0) + 1
-    child = f"v{version:06d}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(f"{folder}/{child}")
-    folders = [*state.get("folders", []), child]
-    commit_version(spark, folder, version, json.dumps({**state, "folders": folders, "schema": schema.jsonValue()}))
-
-
-def overwrite_table(df: DataFrame, root: str, name: str, **notes) -> None:
-    """Replace a table's rows and schema; ``notes`` are kept with the commit.
-
-    The rows go to a new, uniquely named folder, then a commit marker naming
-    it makes it the current version: readers switch atomically, a failed
-    attempt leaves only an uncommitted folder, and nothing is deleted (older
-    versions stay until a retention policy removes them).
+
+def read_table(spark: SparkSession, root: str, name: str, loads: list[str] | None = None) -> DataFrame:
+    """Scan one table; Catalyst pushes column pruning and filters into the scan.
+
+    ``loads`` names those to read of the table's loads, for a stage that has
+    seen the others.  Rows that lay at ``<root>/<name>.parquet`` before the first
+    load stay part of the table.
     """
-    _write_version(df, root, name, df.schema, notes)
+    folders = complete_writes(spark, root, name)
+    if not folders:
+        return spark.read.parquet(table_path(root, name))
+    earlier = [table_path(root, name)] * _rows_before_loads(spark, root, name, folders)
+    at = {folder: f"{root.rstrip('/')}/{name}/{folder}" for folder in folders}
+    # The newest load has all columns that came up since the first one.
+    frames = [*[spark.read.parquet(p) for p in earlier], *[spark.read.load(at[f]) for f in dict.fromkeys((folders[0], folders[-1]))]]
+    fields = {}
+    for field in [field for frame in frames for field in frame.schema.fields]:
+        fields.setdefault(field.name.lower(), field)
+    reader = spark.read.schema(StructType(list(fields.values())))
+    parts = [reader.parquet(*earlier)] if earlier and (loads is None or EARLIER in loads) else []
+    if paths := [at[folder] for folder in folders if loads is None or folder in loads]:
+        parts.append(reader.load(paths))
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], StructType(list(fields.values())))
+
+
+def read_bronze(spark: SparkSession, root: str, source: str, loads: list[str] | None = None) -> DataFrame:
+    if source not in BRONZE_TABLES:
+        raise ValueError(f"unknown feed {source!r}; expected one of {sorted(BRONZE_TABLES)}")
+    return read_table(spark, root, BRONZE_TABLES[source], loads)
 
 
-def append_table(df: DataFrame, root: str, name: str, **notes) -> None:
-    """Add rows to a table, committed like :func:`overwrite_table`.  Columns
-    that the table lacks are added to its schema; none is dropped.  Earlier
-    notes stay unless given anew."""
-    state = table_state(df.sparkSession, root, name) or {"folders": [], "schema": StructType().jsonValue()}
-    old = StructType.fromJson(state["schema"])
-    schema = StructType([*old.fields, *[f for f in df.schema.fields if f.name not in old.names]])
-    _write_version(df, root, name, schema, state | notes)
+def register_tables(spark: SparkSession, root: str, names: list[str] | tuple[str, ...], database: str = "jobsignal") -> list[str]:
+    """Enter the written tables of a warehouse folder in Spark's catalog, as views.
+
+    ``SELECT ... FROM <database>.<name>`` then works in this session, and in all
+    others where the catalog is a shared metastore.  A view shows the table as it
+    is now: register again after a table is replaced.  Tables of several loads
+    are left out.  Returns the names entered.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    kind, entered = spark.conf.get("spark.sql.sources.default"), []
+    for name in names:
+        folders = complete_writes(spark, root, name)
+        if len(folders) == 1:
+            spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM {kind}.`{root.rstrip('/')}/{name}/{folders[0]}`")
+            entered.append(name)
+    return entered
 
 
 def scratch_root(spark: SparkSession) -> str:

@@ -9,7 +9,7 @@ from jobsignal.functions.parsing import epoch_to_timestamp, parse_tags
 from jobsignal.plans.merge import merge_silver, merged_cleaned_postings
 from jobsignal.session import configure
 from jobsignal.sources import landing, payloads
-from jobsignal.sources.tables import read_bronze
+from jobsignal.sources.tables import append_table, read_bronze
 
 
 @pytest.mark.parametrize(("text", "tags"), [
@@ -47,8 +47,12 @@ def test_null_records_keep_their_lines(spark, tmp_path):
 def test_a_feed_that_loads_late_is_merged_too(spark, sf0001, tmp_path):
     array, paged = read_bronze(spark, sf0001, "remoteok"), read_bronze(spark, sf0001, "arbeitnow")
     late = array.withColumn("_bronze_ingested_at", F.lit("2020-01-01").cast("timestamp"))
-    merge_silver(spark, late.limit(0), paged, str(tmp_path / "parts"))
-    merge_silver(spark, late, paged, str(tmp_path / "parts"))
-    merge_silver(spark, late, paged, str(tmp_path / "whole"))
-    parts, whole = (merged_cleaned_postings(spark, str(tmp_path / k)).select("source", "job_id") for k in ("parts", "whole"))
+    parts, whole = str(tmp_path / "parts"), str(tmp_path / "whole")
+    for root, merges in ((parts, True), (whole, False)):
+        append_table(paged, root, "paged_sightings")
+        if merges:
+            merge_silver(spark, root)
+        append_table(late, root, "array_sightings")
+        merge_silver(spark, root)
+    parts, whole = (merged_cleaned_postings(spark, root).select("source", "job_id") for root in (parts, whole))
     assert sorted(parts.collect()) == sorted(whole.collect()) and parts.where("source = 'remoteok'").count() > 0
