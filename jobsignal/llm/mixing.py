@@ -1,22 +1,25 @@
 """Mixing sources to target weights by balanced sampling (the cube method).
 
-A document's share of its source's target is a number of whole copies and a
-fraction.  The fractions are inclusion probabilities.  Moved along directions
-that keep both the expected words and the expected documents of the source,
-they turn into 0 or 1 one by one; the few that are left are settled together.
+A document's expected copies are its source's target over its words.  Moved along
+directions that keep both the expected words and the expected documents of the
+source, they become whole numbers one by one, from the longest document to the
+shortest; the few short ones that are left are settled together.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsignal.llm.documents import row_key, stored, take_copies
 
-HELD_BACK = 10  # documents of a block that wait for the landing
 BLOCKS_PER_MERGE = 1000
+ORDER = ["size", "shuffled", "doc_id", "row_key", "row"]
+LANDING = 10  # documents that the flight may leave open
 
 
 def source_targets(sizes: dict[str | None, int], weights: tuple[float, ...], most: int) -> dict[str | None, float]:
@@ -38,33 +41,76 @@ def source_targets(sizes: dict[str | None, int], weights: tuple[float, ...], mos
     return targets
 
 
-def fly(p: list[float], sizes: list[float], rng: np.random.Generator) -> list[float]:
-    """Move probabilities until at most two are fractions.
+def direction(size: float, others: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How the copies of others change when a document of ``size`` words gets one more.
+
+    The changes are the least that keep both sums, of words and of documents;
+    where the others cannot tell these apart, only words are kept.
+    """
+    n, words, squares = (counts**2).sum(), (counts * others).sum(), (others**2).sum()
+    spread = n * squares - words**2
+    if spread > 1e-9 * n * squares:
+        slope = (words - n * size) / spread
+        return (-1 - slope * words) / n * counts + slope * others
+    return -size * others / squares if squares else -counts / n
+
+
+def make_up(words: float, copies: np.ndarray, sizes: np.ndarray, most: int) -> np.ndarray:
+    """``copies`` that give so many ``words`` more, or fewer, each in proportion to its room."""
+    room = most - copies if words > 0 else copies
+    total = float(room @ sizes)
+    return copies + room * np.sign(words) * min(1.0, abs(words) / total) if total else copies
 
-    The sums of ``p`` and of ``p * size`` stay as they are.  Each step takes
-    three open documents and a direction that neither sum notices; which way
-    to go is drawn so that every probability keeps its mean.
+
+def fly(copies: np.ndarray, sizes: np.ndarray, most: int, rng: np.random.Generator, smaller: tuple[float, float] = (0, 0)) -> np.ndarray:
+    """Make expected copies whole, one document after the other.
+
+    ``sizes`` fall, so that a document is settled while smaller ones are open to
+    make up for it; they shift between 0 and ``most`` copies and keep the sums of
+    words and of documents.  Whether it goes up or down is drawn so that every
+    document keeps its mean.  If the others could make up for only one of both,
+    that one is taken.  Others that are too few or too small to keep both sums
+    keep the words alone.  A few documents at the end stay fractions.
+
+    ``smaller`` has the words and the number of all documents that come after
+    these; they take part as one, whose copies need not become whole.
     """
-    draws, open_ = iter(rng.random(len(p) + 1).tolist()), []
-    for k in range(len(p)):
-        open_ = [*open_, k]
-        if len(open_) < 3:
-            continue
-        a, b, c = open_
-        step = (sizes[c] - sizes[b], sizes[a] - sizes[c], sizes[b] - sizes[a])
-        if not any(step):
-            step = (1.0, -1.0, 0.0)
-        room = [((1 - p[i]) / abs(v), p[i] / abs(v)) for i, v in zip(open_, step) if v]
-        ups = [v > 0 for v in step if v]
-        ahead = min(r[0] if up else r[1] for r, up in zip(room, ups))
-        back = min(r[1] if up else r[0] for r, up in zip(room, ups))
-        go = ahead if next(draws) * (ahead + back) < back else -back
-        for i, v in zip(open_, step):
-            p[i] = min(1.0, max(0.0, p[i] + go * v))
-            if p[i] < 1e-9 or p[i] > 1 - 1e-9:
-                p[i] = round(p[i])
-        open_ = [i for i in open_ if 0 < p[i] < 1]
-    return p
+    n, start = len(copies), float(copies[0])
+    x, sizes, counts = np.append(copies, start), np.append(sizes, smaller[0]), np.append(np.ones(n), max(1, smaller[1]))
+    if not smaller[1]:
+        x, sizes, counts = x[:n], sizes[:n], counts[:n]
+    wanted, after = float(x @ sizes), np.append(np.cumsum(sizes[::-1])[::-1][1:], 0.0)
+    for i in range(n):
+        size, low = sizes[i], np.floor(x[i] + 1e-9)
+        # How far each choice leaves the rest from what it can give.
+        missed = [max(0.0, k * size - wanted, wanted - k * size - most * after[i]) for k in (low, low + 1)]
+        one_way, width = abs(missed[0] - missed[1]) > 1e-6 * (1 + size), 8
+        while 1e-9 < x[i] - low < 1 - 1e-9:
+            rest = slice(i + 1, i + 1 + width)
+            open_ = i + 1 + np.flatnonzero((x[rest] > 0) & (x[rest] < most))
+            if i + 1 + width < len(x) and sizes[open_].sum() < 8 * size:
+                width *= 2
+                continue
+            if one_way or len(open_) < 2:
+                if i < len(x) - LANDING:
+                    goal = low + (missed[1] < missed[0] if one_way else rng.random() < x[i] - low)
+                    x[i + 1 :] = make_up((x[i] - goal) * size, x[i + 1 :], sizes[i + 1 :], most)
+                    x[i] = goal
+                break
+            step, free = direction(size, sizes[open_], counts[open_]), x[open_]
+            with np.errstate(divide="ignore", invalid="ignore"):
+                rise = np.where(step > 0, (most - free) / step, np.where(step < 0, -free / step, np.inf)).min()
+                fall = np.where(step > 0, free / step, np.where(step < 0, (free - most) / step, np.inf)).min()
+            rise, fall = min(low + 1 - x[i], rise), min(x[i] - low, fall)
+            go = rise if rng.random() * (rise + fall) < fall else -fall
+            x[i] += go
+            x[open_] = moved = free + go * step
+            x[open_[moved < 1e-9]] = 0
+            x[open_[moved > most - 1e-9]] = most
+        if not 1e-9 < x[i] - low < 1 - 1e-9:
+            x[i] = round(x[i])
+        wanted -= x[i] * size
+    return x[:n]
 
 
 def land(p: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -75,48 +121,22 @@ def land(p: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return choices[np.lexsort((documents, words))[0]]
 
 
-def settle_long(frame: pd.DataFrame, most: int) -> pd.DataFrame:
-    """Copies of a source's long documents, from the longest on.
-
-    Each time the share that is then still wanted is rounded up or down by
-    chance, unless only one of both leaves what the rest of the source can give.
-    """
-    frame = frame.sort_values(["size", "shuffled", "doc_id", "row_key"], ascending=False, ignore_index=True)
-    wanted, words, copies = float(frame["target"].iloc[0]), int(frame["source_size"].iloc[0]), []
-    chance = np.random.default_rng(abs(int(frame["shuffled"].iloc[0]))).random(len(frame)).tolist()
-    for size, draw in zip(frame["size"].tolist(), chance, strict=True):
-        share, words = min(most, max(0.0, wanted / words)), words - size
-        # How far each choice leaves the rest from what it can give.
-        missed = {n: max(0.0, n * size - wanted, wanted - n * size - most * words) for n in {int(share), min(most, int(share) + 1)}}
-        fitting = sorted(n for n, m in missed.items() if m <= min(missed.values()) + 1e-9)
-        copies.append(fitting[-1] if draw < share - int(share) else fitting[0])
-        wanted -= copies[-1] * size
-    return frame.assign(copies=copies)
-
-
-def settle(frame: pd.DataFrame, last: bool) -> pd.DataFrame:
+def settle(frame: pd.DataFrame, most: int, last: bool) -> pd.DataFrame:
     """Decide the documents of a block but for a few; all of them if it is the ``last``."""
-    frame = frame.sort_values(["shuffled", "doc_id", "row_key"], ignore_index=True)
-    p, sizes = frame["p"].to_numpy().copy(), frame["size"].to_numpy(float)
-    rng = np.random.default_rng(abs(int(frame["shuffled"].iloc[0])))
-    flying = np.flatnonzero((p > 0) & (p < 1))[HELD_BACK:]
-    p[flying] = fly(p[flying].tolist(), sizes[flying].tolist(), rng)
-    open_ = np.flatnonzero((p > 0) & (p < 1))
+    frame = frame.sort_values(ORDER, ascending=False, ignore_index=True)
+    sizes, rng = frame["size"].to_numpy(float), np.random.default_rng(abs(int(frame["shuffled"].iloc[0])))
+    copies = fly(frame["copies"].to_numpy(float), sizes, most, rng, tuple(frame[["less_words", "less_rows"]].iloc[0].tolist()))
+    open_ = np.flatnonzero(copies != np.floor(copies))
     if last and len(open_):
-        p[open_] = land(p[open_], sizes[open_])
-    return frame.assign(p=p)
-
-
-def ddl(frame: DataFrame) -> str:
-    return ", ".join(f"{name} {kind}" for name, kind in frame.dtypes)
+        whole = np.floor(copies[open_])
+        copies[open_] = whole + land(copies[open_] - whole, sizes[open_])
+    return frame.assign(copies=copies)
 
 
 def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: int = 3, block_rows: int = 20_000, seed: int = 0) -> DataFrame:
     """How often the mix takes each row of ``docs``.
 
-    Documents with over a hundredth of their source's words are settled first,
-    so that the others make up for what rounding them adds or takes.  A
-    document's size is its number of words; null and empty texts have none.
+    A document's size is its number of words; null and empty texts have none.
     Null sources form one source.  Returns ``doc_id``, ``row_key``, ``size``,
     ``source_size``, ``target`` (words wanted of its source), ``copies`` (at
     most ``most``) and ``taken`` (words that the copies have).  The
@@ -130,46 +150,48 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most:
             F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key"),
             F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("size"),
             F.xxhash64(F.lit(seed), "doc_id", "text").alias("shuffled"),
+            F.monotonically_increasing_id().alias("row"),
         ),
         "sized-rows",
     )
     totals = {r[0]: r for r in rows.groupBy("source_key").agg(F.sum("size"), F.count("*")).collect()}  # one row per source
     targets = source_targets({k[1:] if k else None: r[1] for k, r in totals.items()}, weights, most)
-    blocks = {k: max(1, -(-r[2] // block_rows)) for k, r in totals.items()}
-    table = [(k, r[1], float(targets[k[1:] if k else None]), blocks[k]) for k, r in totals.items()]
+    table = [(k, r[1], r[2], float(targets[k[1:] if k else None]), max(1, -(-(r[2] - block_rows) // block_rows))) for k, r in totals.items()]
     # Stored, its size is known, and joins need not deal all rows of a source to one task.
-    sources = stored(docs.sparkSession.createDataFrame(table, "source_key string, source_size long, target double, blocks long"), "sources")
-    joined = rows.join(sources, "source_key")
-    is_long = F.col("size") * 100 > F.col("source_size")  # fewer than a hundred of a source
-    long = stored(joined.where(is_long).groupBy("source_key").applyInPandas(lambda frame: settle_long(frame, most), f"{ddl(joined)}, copies long"), "long-rows")
-    given = long.groupBy("source_key").agg(F.sum(F.col("copies") * F.col("size")).alias("given"), F.sum("size").alias("settled"))
-    rest = F.col("source_size") - F.coalesce("settled", F.lit(0))
-    ratio = F.when(rest > 0, F.least(F.lit(float(most)), (F.col("target") - F.coalesce("given", F.lit(0))) / rest)).otherwise(0.0)
-    joined = joined.where(~is_long).join(given, "source_key", "left").withColumn("ratio", F.greatest(F.lit(0.0), ratio))
-    whole = F.floor(F.col("ratio") + 1e-12)
-    left = joined.select(
-        "source_key", F.pmod("shuffled", "blocks").alias("block"), "doc_id", "row_key", "size", "shuffled",
-        whole.alias("whole"), F.greatest(F.lit(0.0), F.col("ratio") - whole).alias("p"),
-    )
-    most_blocks, done = max(blocks.values(), default=1), []
-    while True:
-        last = most_blocks == 1
-        # Else a join above that deals rows by source would leave all blocks of a source in one task.
-        dealt = left.repartition("source_key", "block").groupBy("source_key", "block")
-        settled = stored(dealt.applyInPandas(lambda frame: settle(frame, last), left.schema), "mixed-rows")
-        decided = settled.where("p = 0 OR p = 1")
-        done.append(settled if last else decided)
-        if last:
-            break
-        most_blocks = -(-most_blocks // BLOCKS_PER_MERGE)
-        left = settled.where("p > 0 AND p < 1").withColumn("block", F.expr(f"block div {BLOCKS_PER_MERGE}"))
-    out = done[0]
-    for more in done[1:]:
-        out = out.unionByName(more)
-    copies = (F.col("whole") + F.col("p")).cast("long")
-    columns = ["source_key", "doc_id", "row_key", "size"]
-    out = out.select(*columns, copies.alias("copies")).unionByName(long.select(*columns, "copies"))
-    out = out.join(sources.drop("blocks"), "source_key")
+    sources = stored(docs.sparkSession.createDataFrame(table, "source_key string, source_size long, source_rows long, target double, blocks long"), "sources")
+
+    # The longest documents of each source are settled first, against all others as one.
+    place = F.row_number().over(Window.partitionBy("source_key").orderBy(*[F.desc_nulls_last(c) for c in ORDER]))
+    longest = stored(rows.withColumn("place", place).where(F.col("place") <= block_rows).drop("place"), "longest-rows")
+    bounds = longest.groupBy("source_key").agg(F.min(F.struct(*ORDER)).alias("least"), F.sum("size").alias("own_words"), F.count("*").alias("own_rows"))
+    first = longest.join(bounds, "source_key").join(sources, "source_key").select(
+        "source_key", F.lit(0).cast("long").alias("block"), *ORDER,
+        F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(most)))).otherwise(0.0).alias("copies"),
+        (F.col("source_size") - F.col("own_words")).alias("less_words"), (F.col("source_rows") - F.col("own_rows")).alias("less_rows"))
+    schema, big = first.schema, [k for k, r in totals.items() if r[2] > block_rows]
+    flown = stored(first.groupBy("source_key").applyInPandas(lambda frame: settle(frame, most, frame["less_rows"].iloc[0] == 0), schema), "mixed-rows")
+    done = [flown.where("copies = floor(copies)")]
+    if big:
+        given = flown.groupBy("source_key").agg(F.sum(F.col("copies") * F.col("size")).alias("given"))
+        rest = rows.join(bounds, "source_key").where(F.struct(*ORDER) < F.col("least")).join(given, "source_key").join(sources, "source_key")
+        words = F.col("source_size") - F.col("own_words")
+        share = F.when(words > 0, F.greatest(F.lit(0.0), F.least((F.col("target") - F.col("given")) / words, F.lit(float(most))))).otherwise(0.0)
+        none = F.lit(0).cast("long")
+        left = rest.select("source_key", F.pmod("shuffled", "blocks").alias("block"), *ORDER, share.alias("copies"), none.alias("less_words"), none.alias("less_rows"))
+        open_ = flown.where("copies <> floor(copies)").withColumns({"block": none, "less_words": none, "less_rows": none})
+        left, most_blocks = left.unionByName(open_), max(r[4] for r in table)
+        while True:
+            last = most_blocks == 1
+            # Else a join above that deals rows by source would leave all blocks of a source in one task.
+            dealt = left.repartition("source_key", "block").groupBy("source_key", "block")
+            settled = stored(dealt.applyInPandas(lambda frame: settle(frame, most, last), schema), "mixed-rows")
+            done.append(settled.where("copies = floor(copies)"))
+            if last:
+                break
+            most_blocks = -(-most_blocks // BLOCKS_PER_MERGE)
+            left = settled.where("copies <> floor(copies)").withColumn("block", F.expr(f"block div {BLOCKS_PER_MERGE}"))
+    out = reduce(DataFrame.unionByName, done).withColumn("copies", F.col("copies").cast("long"))
+    out = out.join(sources.select("source_key", "source_size", "target"), "source_key")
     return out.select("doc_id", "row_key", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
 
 

@@ -2,6 +2,7 @@ from collections import Counter, defaultdict
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from jobsignal.llm import mixing, sharding
@@ -55,13 +56,26 @@ def test_mix_meets_its_targets(docs, texts, block_rows):
 
 def test_flight_keeps_sums_and_means():
     rng = np.random.default_rng(0)
-    sizes, p = rng.integers(1, 900, 40).astype(float), np.full(40, 0.3)
-    ends = np.array([mixing.fly(p.tolist(), sizes.tolist(), rng) for _ in range(3000)])
+    sizes, p = np.sort(rng.integers(1, 900, 40).astype(float))[::-1], np.full(40, 1.3)
+    ends = np.array([mixing.fly(p, sizes, 3, rng) for _ in range(3000)])
     assert np.allclose(ends.sum(axis=1), p.sum()) and np.allclose(ends @ sizes, p @ sizes)
-    assert (((ends > 0) & (ends < 1)).sum(axis=1) <= 2).all()
+    assert (((ends % 1) > 0).sum(axis=1) <= 10).all() and ends.min() >= 0 and ends.max() <= 3
     assert abs(ends.mean(axis=0) - p).max() < 0.05
 
 
+@pytest.mark.parametrize(("sizes", "target"), [([5000, *range(100, 40, -1)], 4000), ([900, 700, *[10] * 200], 1500), ([300, 200, 100, 7, 5, 3, 1], 616), ([50] * 9 + [0] * 3, 200)])
+def test_long_documents_leave_the_words_near_the_target(sizes, target):
+    # The nearest that any choice of 0 to 3 copies comes to the target, by trying all sums.
+    sums = {0}
+    for s in sizes:
+        sums = {t + n * s for t in sums for n in range(4)}
+    nearest = min(abs(t - target) for t in sums)
+    frame = pd.DataFrame({"size": sizes, "shuffled": range(len(sizes)), "doc_id": 0, "row_key": 0, "row": 0, "less_words": 0, "less_rows": 0, "copies": target / sum(sizes)})
+    for k in range(30):
+        settled = mixing.settle(frame.assign(shuffled=frame["shuffled"] + 1000 * k), 3, True)
+        assert abs(settled["copies"] @ settled["size"] - target) <= nearest + max(5, 0.01 * target)
+
+
 def test_mixed_rows_are_whole(odd_docs, no_docs):
     assert mixing.mixed_documents(no_docs).count() == 0
     copies = sum(r.copies for r in mixing.mix_documents(odd_docs).collect())
