@@ -60,25 +60,15 @@ def fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, limit: int = 12_000, sample_bytes: int = 8_192) -> tuple[bytes, bytes, float, float]:
+def fit_quality(docs: DataFrame, labels: DataFrame, limit: int = 8_000) -> tuple[bytes, bytes, float, float]:
     """Both dictionaries and the calibration, from up to ``limit`` labelled documents.
 
-    Half of them build the dictionaries, with at most ``sample_bytes`` of
-    consecutive pieces from a place that the document's hash picks; the score
-    is calibrated on whole texts of the other half.
+    Half of them build the dictionaries, the score is calibrated on the other
+    half; both use whole texts.  Without labels every text gets 0.5.
     """
     chosen = labelled_sample(docs, labels, limit).withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2)))
-
-    def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                start = doc_id * 7919 % max(1, len(text or "") - sample_bytes // 4)
-                out.append((text or "")[start : start + sample_bytes // 4])  # a character has up to four bytes
-            yield batch[["doc_id", "quality"]].assign(part=out)
-
-    built = chosen.where("half = 0").mapInPandas(parts, "doc_id long, quality long, part string").toPandas().sort_values("doc_id")
-    good, bad = (build_dictionary(built["part"][(built["quality"] > 0) == kind].tolist()) for kind in (True, False))
+    built = chosen.where("half = 0").select("doc_id", "quality", F.coalesce("text", F.lit("")).alias("text")).toPandas().sort_values("doc_id")
+    good, bad = (build_dictionary(built["text"][(built["quality"] > 0) == kind].tolist()) for kind in (True, False))
     rows = chosen.where("half = 1").select("doc_id", "quality", difference(good, bad)("text").alias("x")).toPandas().sort_values("doc_id")
     if rows.empty:
         return good, bad, 0.0, 0.0
@@ -97,7 +87,7 @@ def score_quality(docs: DataFrame, model: tuple[bytes, bytes, float, float]) ->
     """``docs`` with ``score``: the probability that a reader marks the text as good.
 
     Null and empty texts get the score of a text that both dictionaries
-    compress alike.  Only the text is used.
+    compress alike.  Only the text is used; a column ``score`` is replaced.
     """
     good, bad, slope, intercept = model
     odds = difference(good, bad)("text") * slope + intercept
