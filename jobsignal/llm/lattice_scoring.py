@@ -88,7 +88,7 @@ def piece_scores(words: DataFrame, model: bytes, documents: int) -> tuple[dict[s
     for piece, n in words.where("n_train > 0").mapInPandas(count, "piece int, uses double").groupBy("piece").agg(F.sum("uses")).collect():  # one row per piece
         uses[piece] += n
     total = math.log(uses.sum() + documents + 1)
-    return {p: math.log(n) - total for p, n in zip(names, uses.tolist(), strict=True)}, (math.log(documents + 1) - total) / math.log(10)
+    return {p: math.log(n) - total for p, n in zip(names, uses.tolist(), strict=True) if p is not None}, (math.log(documents + 1) - total) / math.log(10)
 
 
 @lru_cache(maxsize=1)
@@ -133,6 +133,9 @@ def score_texts(docs: DataFrame, model: bytes, chunk_bytes: int = 32 << 20) -> D
             rows.append((row.doc_id, row.trains, row.n_words + 1, int(counts[uses[own] > 0].sum()) + (trained > 0), base, float(counts @ scores[own]) + end))
         return pd.DataFrame(rows, columns=[c.split()[0] for c in SCORES.split(", ")]).astype({"doc_id": "Int64"})
 
-    short = texts.select("chunk", "doc_id", "trains", "n_words", "slots", "counts")
+    # As many tasks as chunks, so that a task holds about one however many there are.
+    tasks = max(1, chunks.select("chunk").distinct().count())
+    short = texts.select("chunk", "doc_id", "trains", "n_words", "slots", "counts").repartition(tasks, "chunk")
+    values = values.repartition(tasks, "of_chunk")
     out = short.groupBy("chunk").cogroup(values.groupBy("of_chunk")).applyInPandas(gather, SCORES)
     return out.withColumn("train_tokens", F.lit(total).cast("long"))

@@ -11,9 +11,13 @@ BEGIN = "▁"  # begins the first piece of each word
 LN10 = math.log(10)
 
 
-def vocabulary(model: bytes) -> list[str]:
+BYTES = [f"<0x{b:02X}>" for b in range(256)]
+
+
+def vocabulary(model: bytes) -> list[str | None]:
+    """The pieces by their id; None for those that stand for no text, such as the end of a text."""
     pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-    return [pieces.id_to_piece(k) for k in range(pieces.get_piece_size())]
+    return [None if pieces.is_control(k) or pieces.is_unknown(k) else pieces.id_to_piece(k) for k in range(pieces.get_piece_size())]
 
 
 def vocabulary_file(path: str | None = None) -> bytes:
@@ -26,11 +30,15 @@ def vocabulary_file(path: str | None = None) -> bytes:
 
 
 class WordLattice:
-    """``scores`` has the natural logarithm of each piece's probability."""
+    """``scores`` has the natural logarithm of each piece's probability.
+
+    Pieces such as ``<0x41>`` write one byte; they never match that text itself.
+    """
 
     def __init__(self, scores: dict[str, float]):
-        self.scores = dict.fromkeys((p[:k] for p in scores for k in range(1, len(p))), None) | scores
-        self.bytes = [scores[f"<0x{b:02X}>"] for b in range(256)]
+        texts = {p: score for p, score in scores.items() if p not in BYTES}
+        self.scores = dict.fromkeys((p[:k] for p in texts for k in range(1, len(p))), None) | texts
+        self.bytes = [scores[b] for b in BYTES]
 
     def log10_probability(self, word: str) -> float:
         """The sum over all ways to write ``word`` as pieces, by forward recursion."""
