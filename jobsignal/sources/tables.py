@@ -202,6 +202,13 @@ def _remove_created() -> None:
 atexit.register(_remove_created)
 
 
+def own_scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh scratch folder that is removed when this process exits."""
+    path = new_scratch_folder(spark, purpose)
+    _CREATED.append((spark, path))
+    return path
+
+
 def snapshot(df: DataFrame, spark: SparkSession, purpose: str) -> str:
     """Write ``df`` to a new folder under the shared scratch root; the folder
     is removed when this process exits."""
