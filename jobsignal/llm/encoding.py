@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from functools import lru_cache
@@ -37,15 +38,20 @@ def byte_characters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + k) for k, b in enumerate(hidden)}
 
 
+ENTRY_BYTES = 150  # what a unit takes beside its characters and ids
+
+
 class UnitIds(dict):
     """The ids of a unit; the tokenizer's model gives them at first sight.
 
-    Remembers up to ``limit`` units.  Text repeats its words, so most are
-    looked up.  A million units take about 200 MB.  Added tokens, which the
-    model does not know, are units from the start; ``added`` finds them.
+    Remembers units of up to ``room`` bytes in all.  Text repeats its words, so
+    most are looked up.  Added tokens, which the model does not know, are units
+    from the start; ``added`` finds them.  ``whole_texts`` tells that the
+    tokenizer prepares or splits texts in another way than SPLIT, so that only
+    its own ``encode`` gives the right ids.
     """
 
-    def __init__(self, spec: str, limit: int = 1_000_000):
+    def __init__(self, spec: str, room: int = 200_000_000):
         self.tokenizer = Tokenizer.from_str(spec)
         self.model = self.tokenizer.model
         tokens = self.tokenizer.get_added_tokens_decoder()
@@ -55,12 +61,18 @@ class UnitIds(dict):
         # Whether what stands around an added token decides where it matches.
         self.added_look_around = any(t.lstrip or t.rstrip or t.single_word for t in tokens.values())
         self.characters = byte_characters()
-        self.limit = limit
+        self.room = room
+        given = json.loads(spec)
+        split = {k: v for k, v in (given["pre_tokenizer"] or {}).items() if k != "trim_offsets"}
+        known = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+        self.whole_texts = given["normalizer"] is not None or split != known or given["model"]["type"] != "BPE"
 
     def __missing__(self, unit: str) -> bytes:
         shown = (part.encode().decode("latin-1").translate(self.characters) for part in SPLIT.findall(unit))
         ids = np.array([token.id for part in shown for token in self.model.tokenize(part)], dtype=IDS).tobytes()
-        if len(self) < self.limit:
+        size = ENTRY_BYTES + 2 * len(unit) + len(ids)
+        if size <= self.room:
+            self.room -= size
             self[unit] = ids
         return ids
 
@@ -77,6 +89,8 @@ def encode(text: str, units: UnitIds) -> bytes:
     As in the tokenizer's own ``encode``, the string of an added token, such as
     an end-of-text mark, becomes that token; none are put around the text.
     """
+    if units.whole_texts:
+        return np.array(units.tokenizer.encode(text, add_special_tokens=False).ids, dtype=IDS).tobytes()
     ids, start = [], 0
     for token in units.added.finditer(text):
         if units.added_look_around:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from jobsignal.llm.documents import stored
 from jobsignal.llm.encoding import IDS, encode, unit_ids
-from jobsignal.sources.tables import new_scratch_folder
+from jobsignal.sources.tables import own_scratch_folder
 
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
@@ -39,9 +39,21 @@ def checksum(data: bytes) -> int:
     return xxhash.xxh64_intdigest(data) & 0xFFFFFFFF
 
 
+def open_store(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a URI and the path in it; Hadoop's names of S3 are known.
+
+    Raises ValueError for a scheme that files cannot be written to from Python.
+    """
+    scheme, colon, rest = uri.partition(":")
+    name = {"s3a": "s3", "s3n": "s3"}.get(scheme, scheme)
+    if colon and name not in ("file", "s3", "gs", "gcs", "hdfs", "viewfs", "abfs", "abfss"):
+        raise ValueError(f"token files cannot be written to {scheme}: {uri}")
+    return fs.FileSystem.from_uri(f"{name}:{rest}" if colon else uri)
+
+
 class TokenFileWriter:
     def __init__(self, uri: str):
-        store, path = fs.FileSystem.from_uri(uri)
+        store, path = open_store(uri)
         store.create_dir(path.rpartition("/")[0], recursive=True)
         self.out = store.open_output_stream(path, compression=None)
         self.compressor = zstandard.ZstdCompressor(level=3, write_checksum=True)
@@ -69,7 +81,7 @@ class TokenFile:
     """Reads single documents of a file; ``doc_ids`` lists them in order."""
 
     def __init__(self, uri: str):
-        store, path = fs.FileSystem.from_uri(uri)
+        store, path = open_store(uri)
         self.file = store.open_input_file(path)
         size = self.file.size()
         count, _, magic = FOOTER.unpack(self.file.read_at(FOOTER.size, size - FOOTER.size))
@@ -103,8 +115,11 @@ def write_token_files(docs: DataFrame, folder: str, spec: str, end_id: int = 0)
     is an empty one, null identifiers come first, and repeated rows are written
     each.  Returns the written files in order: ``part``, ``file``,
     ``n_documents``, ``n_tokens``.  A file counts only if it is listed, so what
-    lost or repeated tasks leave in ``folder`` is never read.
+    lost or repeated tasks leave in ``folder`` is never read.  A task holds one
+    text with its ids at a time, however long.  Fails before any text is read if
+    Python cannot write to ``folder``.
     """
+    open_store(folder)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         units, end = unit_ids(spec), np.array([end_id], dtype=IDS).tobytes()
@@ -147,6 +162,9 @@ def read_token_files(files: DataFrame) -> DataFrame:
 
 
 def token_file_round_trip(docs: DataFrame, spec: str, end_id: int = 0) -> DataFrame:
-    """Write ``docs`` as token files in the scratch folder and read them back."""
-    folder = new_scratch_folder(docs.sparkSession, "tokens")
+    """Write ``docs`` as token files in the scratch folder and read them back.
+
+    The files are removed when this process exits.
+    """
+    folder = own_scratch_folder(docs.sparkSession, "tokens")
     return read_token_files(write_token_files(docs, folder, spec, end_id))

@@ -1,3 +1,4 @@
+import os
 import random
 import zlib
 
@@ -22,12 +23,12 @@ def plain(spec):
 
 
 def test_units_encode_like_the_whole_text(spec, plain, texts):
-    rng, units = random.Random(0), UnitIds(spec, limit=50)
+    rng, units = random.Random(0), UnitIds(spec, room=8_000)
     signs = " \n\t\r'sabctre1290.,!?\x85\xa0 　​\x1c᠎éß漢字😀<|>_²Ⅷ\x00\x7f\xad"
     random_texts = ["".join(rng.choices(signs, k=rng.randint(0, 30))) for _ in range(3000)]
     for text in [*random_texts, *[t or "" for t in texts]]:
         assert encode(text, units) == plain(text).tobytes()
-    assert len(units) <= 50
+    assert units.room >= 0 and len(units) <= 50
 
 
 @pytest.mark.parametrize("flags", [{}, {"lstrip": True}, {"rstrip": True}, {"single_word": True}])
@@ -41,6 +42,20 @@ def test_added_tokens_match_inside_texts(spec, flags):
     assert encode("<|endoftext|>", units) == np.array([50256], dtype=IDS).tobytes()
 
 
+def test_other_tokenizers_encode_whole_texts(texts):
+    other = tokenizer_spec(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokenizer, units = Tokenizer.from_str(other), UnitIds(other)
+    for text in ["Two  WORDS it's 2026", *[t or "" for t in texts[:20]]]:
+        assert encode(text, units) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype=IDS).tobytes()
+
+
+def test_stores_that_python_cannot_write_to_fail_at_once(docs, spec):
+    with pytest.raises(ValueError, match="dbfs"):
+        token_files.write_token_files(docs, "dbfs:/tokens", spec)
+    store, path = token_files.open_store("s3a://bucket/tokens?region=eu-west-1")
+    assert (store.type_name, path) == ("s3", "bucket/tokens")
+
+
 def test_round_trip_through_files(docs, texts, spec, plain):
     start, expected = 0, []
     for k, text in enumerate(texts):
