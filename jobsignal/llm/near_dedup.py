@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from jobsignal.llm.documents import row_key, stored, take_copies
-from jobsignal.llm.shingles import mix, shingle_sets
+from jobsignal.llm.shingles import mix, numbered, shingle_counts
 from jobsignal.operators.components import connected_components
 
 # Most darts on a unit square, and the chance of at most so many.
@@ -92,7 +92,7 @@ def band_keys(signatures: np.ndarray, rows_per_band: int) -> np.ndarray:
 
 
 def sign_documents(docs: DataFrame, width: int, bands: int, rows_per_band: int) -> DataFrame:
-    """``doc_id``, ``row_key``, ``shingles`` (a digest of the set), ``n_shingles``, ``bands``
+    """``doc_id``, ``row_key``, ``shingles`` (a digest of all with their counts), ``n_shingles``, ``bands``
     and ``sketch``: the last four bits of each value of a signature twice as long
     as the bands, first bits first."""
     size = bands * rows_per_band
@@ -101,16 +101,16 @@ def sign_documents(docs: DataFrame, width: int, bands: int, rows_per_band: int)
         for batch in batches:
             for start in range(0, len(batch), 128):
                 part = batch.iloc[start : start + 128]
-                sets = list(shingle_sets(part["text"].tolist(), width))
-                signatures = dart_signatures(sets, 2 * size)
+                sets, counts = zip(*shingle_counts(part["text"].tolist(), width), strict=True)
+                signatures = dart_signatures(list(sets), 2 * size, [c.astype(float) for c in counts])
                 bits = np.zeros((len(part), SKETCH_BITS, -(-2 * size // 64) * 64), bool)
                 for k in range(SKETCH_BITS):
                     bits[:, k, : 2 * size] = signatures >> np.uint64(k) & np.uint64(1)
                 yield pd.DataFrame({
                     "doc_id": part["doc_id"].astype("Int64").to_numpy(),
                     "row_key": part["row_key"].to_numpy(),
-                    "shingles": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-                    "n_shingles": [len(s) for s in sets],
+                    "shingles": [hashlib.blake2b(s.tobytes() + c.tobytes(), digest_size=16).digest() for s, c in zip(sets, counts, strict=True)],
+                    "n_shingles": [int(c.sum()) for c in counts],
                     "bands": list(band_keys(signatures[:, :size], rows_per_band)),
                     "sketch": list(np.packbits(bits.reshape(len(part), -1), axis=1).view(np.int64)),
                 }).astype({"doc_id": "Int64"})
@@ -135,9 +135,9 @@ def jaccard(left: pd.Series, right: pd.Series) -> pd.Series:
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, bands: int = 36, rows_per_band: int = 7) -> DataFrame:
     """The group of near duplicates of every row of ``docs``.
 
-    Two texts are linked if the Jaccard similarity of their sets of
-    ``width``-word shingles is at least ``similarity``; groups are what links
-    connect.  Texts with fewer words count as one shingle.  Texts without
+    Two texts are linked if the weighted Jaccard similarity of their
+    ``width``-word shingles is at least ``similarity``; a shingle weighs as much as
+    it occurs.  Groups are what links connect.  Texts with fewer words count as one shingle.  Texts without
     words, null ones too, form a group of their own.  Returns ``doc_id``,
     ``row_key``, ``group_id`` (smallest ``doc_id`` of the group), ``copy_id``
     (smallest ``doc_id`` with the same shingles) and ``kept``, true for one row
@@ -165,7 +165,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, ba
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [s.tobytes() for s in shingle_sets(batch["text"].tolist(), width)]
+            found = [numbered(*s).tobytes() for s in shingle_counts(batch["text"].tolist(), width)]
             yield pd.DataFrame({"row": batch["row"], "set": found})
 
     # Only texts that share a band are read again.

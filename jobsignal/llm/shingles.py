@@ -44,8 +44,17 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.append(0, np.searchsorted(starts, text_ends))
 
 
-def shingle_sets(texts: list[str], width: int = 5) -> Iterator[np.ndarray]:
-    """For each text the sorted distinct hashes of its ``width``-word shingles.
+def numbered(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A sorted set with one element for each occurrence of each hash.
+
+    The similarity of two such sets is the weighted one of the hashes.
+    """
+    place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return np.sort(mix(np.repeat(hashes, counts) + place.astype(np.uint64)))
+
+
+def shingle_counts(texts: list[str], width: int = 5) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text the sorted hashes of its ``width``-word shingles, and how often each occurs.
 
     A text of fewer words has one shingle of all its words; one without words
     has none.
@@ -63,9 +72,9 @@ def shingle_sets(texts: list[str], width: int = 5) -> Iterator[np.ndarray]:
             runs = mix(runs + hashes[j : j + len(runs)])
         for start, end in zip(bounds.tolist(), bounds[1:].tolist()):
             if end - start >= width:
-                yield np.unique(runs[start : end - width + 1])
+                yield np.unique(runs[start : end - width + 1], return_counts=True)
             else:
                 one = np.full(min(1, end - start), end - start, np.uint64)
                 for h in hashes[start:end]:
                     one = mix(one + h)
-                yield one
+                yield one, np.ones(len(one), np.int64)

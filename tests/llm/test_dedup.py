@@ -1,12 +1,12 @@
 import hashlib
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from jobsignal.llm import exact_dedup, near_dedup
-from jobsignal.llm.shingles import shingle_sets
+from jobsignal.llm.shingles import numbered, shingle_counts
 
 
 def test_exact_duplicates_match_a_dictionary_of_texts(docs, texts):
@@ -34,15 +34,15 @@ def test_one_whole_row_of_each_group_stays(drop, docs, odd_docs, no_docs):
 
 def shingles(text, width=5):
     words = (text or "").encode().split()
-    return {tuple(words[k : k + width]) for k in range(max(1, len(words) - width + 1))} if words else set()
+    return Counter(tuple(words[k : k + width]) for k in range(max(1, len(words) - width + 1))) if words else Counter()
 
 
-def test_shingle_sets_have_the_sizes_of_exact_sets(texts):
+def test_numbered_shingles_overlap_as_plain_ones(texts):
     plain = [shingles(t) for t in texts]
-    hashed = [set(s.tolist()) for s in shingle_sets([t or "" for t in texts])]
-    assert [len(s) for s in hashed] == [len(s) for s in plain]
+    hashed = [set(numbered(*s).tolist()) for s in shingle_counts([t or "" for t in texts])]
+    assert [len(s) for s in hashed] == [s.total() for s in plain]
     for a in range(0, len(texts), 3):
-        assert [len(hashed[a] & h) for h in hashed] == [len(plain[a] & p) for p in plain]
+        assert [len(hashed[a] & h) for h in hashed] == [(plain[a] & p).total() for p in plain]
 
 
 def test_near_duplicates_match_all_pairs(docs, texts):
@@ -53,7 +53,7 @@ def test_near_duplicates_match_all_pairs(docs, texts):
 
     for a in range(len(texts)):
         for b in range(a):
-            if sets[a] == sets[b] or len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+            if sets[a] == sets[b] or (sets[a] & sets[b]).total() >= 0.8 * (sets[a] | sets[b]).total():
                 low, high = sorted((root(a), root(b)))
                 parent[high] = low
     rows = near_dedup.near_duplicates(docs).collect()
@@ -70,6 +70,14 @@ def test_links_between_members_that_differ_from_the_first_text(spark):
     assert groups == {0: 0, 1: 1, 2: 1}
 
 
+def test_repeated_passages_weigh_as_often_as_they_occur(spark):
+    verse, chorus = (" ".join(f"{c}{k}" for k in range(40)) for c in "vc")
+    songs = [f"{verse} {chorus}", f"{verse} {chorus} {chorus} {chorus} {chorus}", f"{verse} {chorus} {chorus} {chorus} {chorus} {chorus}"]
+    groups = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(songs)), "doc_id long, text string")).collect()
+    # All three have nearly the same set of shingles, but only two have them about as often.
+    assert {r.doc_id: r.group_id for r in groups} == {0: 0, 1: 1, 2: 1}
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(0)
     items = rng.integers(0, 2**63, 60).astype(np.uint64)
