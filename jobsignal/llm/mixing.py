@@ -12,13 +12,13 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsignal.llm.documents import row_key, stored, take_copies
 
 BLOCKS_PER_MERGE = 1000
-ORDER = ["size", "shuffled", "doc_id", "row_key", "row"]
+ORDER = ["size", "shuffled", "doc_id", "row_key"]
 LANDING = 10  # documents that the flight may leave open
 
 
@@ -150,42 +150,44 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most:
             F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key"),
             F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("size"),
             F.xxhash64(F.lit(seed), "doc_id", "text").alias("shuffled"),
-            F.monotonically_increasing_id().alias("row"),
         ),
         "sized-rows",
     )
-    totals = {r[0]: r for r in rows.groupBy("source_key").agg(F.sum("size"), F.count("*")).collect()}  # one row per source
-    targets = source_targets({k[1:] if k else None: r[1] for k, r in totals.items()}, weights, most)
-    table = [(k, r[1], r[2], float(targets[k[1:] if k else None]), max(1, -(-(r[2] - block_rows) // block_rows))) for k, r in totals.items()]
+    # The longest documents of a source that one task can hold are those of more words than its edge.
+    sizes = rows.groupBy("source_key", "size").agg(F.count("*").alias("n"))
+    longer = F.sum("n").over(Window.partitionBy("source_key").orderBy(F.desc("size")))
+    edge = F.max(F.when(F.col("longer") > block_rows, F.col("size"))).over(Window.partitionBy("source_key"))
+    less = F.when(F.col("size") <= F.col("edge"), F.col("n")).otherwise(0)
+    totals = sizes.withColumn("longer", longer).withColumn("edge", F.coalesce(edge, F.lit(-1))).groupBy("source_key", "edge").agg(
+        F.sum(F.col("size") * F.col("n")).alias("words"), F.sum(less * F.col("size")).alias("less_words"), F.sum(less).alias("less_rows")).collect()  # one row per source
+    targets = source_targets({r["source_key"][1:] if r["source_key"] else None: r["words"] for r in totals}, weights, most)
+    table = [(*r, float(targets[r["source_key"][1:] if r["source_key"] else None]), max(1, -(-r["less_rows"] // block_rows))) for r in totals]
     # Stored, its size is known, and joins need not deal all rows of a source to one task.
-    sources = stored(docs.sparkSession.createDataFrame(table, "source_key string, source_size long, source_rows long, target double, blocks long"), "sources")
-
-    # The longest documents of each source are settled first, against all others as one.
-    place = F.row_number().over(Window.partitionBy("source_key").orderBy(*[F.desc_nulls_last(c) for c in ORDER]))
-    longest = stored(rows.withColumn("place", place).where(F.col("place") <= block_rows).drop("place"), "longest-rows")
-    bounds = longest.groupBy("source_key").agg(F.min(F.struct(*ORDER)).alias("least"), F.sum("size").alias("own_words"), F.count("*").alias("own_rows"))
-    first = longest.join(bounds, "source_key").join(sources, "source_key").select(
-        "source_key", F.lit(0).cast("long").alias("block"), *ORDER,
-        F.when(F.col("source_size") > 0, F.least(F.col("target") / F.col("source_size"), F.lit(float(most)))).otherwise(0.0).alias("copies"),
-        (F.col("source_size") - F.col("own_words")).alias("less_words"), (F.col("source_rows") - F.col("own_rows")).alias("less_rows"))
-    schema, big = first.schema, [k for k, r in totals.items() if r[2] > block_rows]
-    flown = stored(first.groupBy("source_key").applyInPandas(lambda frame: settle(frame, most, frame["less_rows"].iloc[0] == 0), schema), "mixed-rows")
+    schema = "source_key string, edge long, source_size long, less_words long, less_rows long, target double, blocks long"
+    sources = stored(docs.sparkSession.createDataFrame(table, schema), "sources")
+
+    def open_rows(joined: DataFrame, block: Column, words: Column, wanted: Column, *less: Column) -> DataFrame:
+        """Rows for :func:`settle`; all of a source expect the same number of copies."""
+        copies = F.when(words > 0, F.greatest(F.lit(0.0), F.least(wanted / words, F.lit(float(most))))).otherwise(0.0)
+        return joined.select("source_key", block.cast("long").alias("block"), *ORDER, copies.alias("copies"), less[0].alias("less_words"), less[1].alias("less_rows"))
+
+    # They are settled first, against all others as one.
+    joined, none = rows.join(sources, "source_key"), F.lit(0).cast("long")
+    first = open_rows(joined.where("size > edge"), none, F.col("source_size"), F.col("target"), F.col("less_words"), F.col("less_rows"))
+    flown = stored(first.groupBy("source_key").applyInPandas(lambda frame: settle(frame, most, frame["less_rows"].iloc[0] == 0), first.schema), "mixed-rows")
     done = [flown.where("copies = floor(copies)")]
-    if big:
+    if any(r["less_rows"] for r in totals):
         given = flown.groupBy("source_key").agg(F.sum(F.col("copies") * F.col("size")).alias("given"))
-        rest = rows.join(bounds, "source_key").where(F.struct(*ORDER) < F.col("least")).join(given, "source_key").join(sources, "source_key")
-        words = F.col("source_size") - F.col("own_words")
-        share = F.when(words > 0, F.greatest(F.lit(0.0), F.least((F.col("target") - F.col("given")) / words, F.lit(float(most))))).otherwise(0.0)
-        none = F.lit(0).cast("long")
-        left = rest.select("source_key", F.pmod("shuffled", "blocks").alias("block"), *ORDER, share.alias("copies"), none.alias("less_words"), none.alias("less_rows"))
-        open_ = flown.where("copies <> floor(copies)").withColumns({"block": none, "less_words": none, "less_rows": none})
-        left, most_blocks = left.unionByName(open_), max(r[4] for r in table)
+        rest = joined.where("size <= edge").join(given, "source_key", "left")
+        left = open_rows(rest, F.pmod("shuffled", "blocks"), F.col("less_words"), F.col("target") - F.coalesce("given", F.lit(0.0)), none, none)
+        left = left.unionByName(flown.where("copies <> floor(copies)").withColumns({"block": none, "less_words": none, "less_rows": none}))
+        most_blocks = max(r[-1] for r in table)
         while True:
             last = most_blocks == 1
             # Else a join above that deals rows by source would leave all blocks of a source in one task.
             dealt = left.repartition("source_key", "block").groupBy("source_key", "block")
-            settled = stored(dealt.applyInPandas(lambda frame: settle(frame, most, last), schema), "mixed-rows")
-            done.append(settled.where("copies = floor(copies)"))
+            settled = stored(dealt.applyInPandas(lambda frame: settle(frame, most, last), left.schema), "mixed-rows")
+            done.append(settled if last else settled.where("copies = floor(copies)"))
             if last:
                 break
             most_blocks = -(-most_blocks // BLOCKS_PER_MERGE)

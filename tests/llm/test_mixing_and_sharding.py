@@ -70,7 +70,7 @@ def test_long_documents_leave_the_words_near_the_target(sizes, target):
     for s in sizes:
         sums = {t + n * s for t in sums for n in range(4)}
     nearest = min(abs(t - target) for t in sums)
-    frame = pd.DataFrame({"size": sizes, "shuffled": range(len(sizes)), "doc_id": 0, "row_key": 0, "row": 0, "less_words": 0, "less_rows": 0, "copies": target / sum(sizes)})
+    frame = pd.DataFrame({"size": sizes, "shuffled": range(len(sizes)), "doc_id": 0, "row_key": 0, "less_words": 0, "less_rows": 0, "copies": target / sum(sizes)})
     for k in range(30):
         settled = mixing.settle(frame.assign(shuffled=frame["shuffled"] + 1000 * k), 3, True)
         assert abs(settled["copies"] @ settled["size"] - target) <= nearest + max(5, 0.01 * target)
