@@ -84,14 +84,16 @@ def suggest(model: PipelineModel, labelled: DataFrame, kind: str, cascade: Casca
 def held_out_accuracy(rows: DataFrame, kind: str, folds: int = 3, **params) -> DataFrame:
     """Per label, precision and recall of suggestions on postings held out
     of training: rows are split into ``folds`` by a hash of the posting key,
-    one model is trained per fold on the others and scores its fold."""
+    one model is trained per fold on the others and scores its fold.  Only
+    hand-checked labels count; labels that rules gave serve training alone."""
     keyed = rows.withColumn("_fold", F.pmod(F.xxhash64(*KEY_COLUMNS), F.lit(folds)))
     scored = None
     for k in range(folds):
         train_rows = keyed.where(F.col("_fold") != k)
         if train_rows.select("label").distinct().limit(2).count() < 2:
             continue
-        part = train(train_rows, **params).transform(keyed.where(F.col("_fold") == k)).select(
+        part = train(train_rows, **params).transform(
+            keyed.where((F.col("_fold") == k) & (F.col("weight") == REVIEW_WEIGHT))).select(
             "label", "suggested")
         scored = part if scored is None else scored.unionByName(part)
     if scored is None:

@@ -77,14 +77,15 @@ def _prefix_tokens(distinct: DataFrame, t: float) -> DataFrame:
         "set_id", "n", "shingle")
 
 
-def set_links(distinct: DataFrame, t: float = THRESHOLD) -> DataFrame:
-    """Pairs of distinct sets (a < b) with Jaccard >= t, found exactly."""
-    prefix = _prefix_tokens(distinct, t)
-    a = prefix.select(F.col("set_id").alias("a"), F.col("n").alias("na"), "shingle")
-    b = prefix.select(F.col("set_id").alias("b"), F.col("n").alias("nb"), "shingle")
+def _sizes_fit(a: str, b: str, t: float) -> F.Column:
+    """Whether sets of these sizes can reach the threshold at all."""
+    num, den = _ratio(t)
+    return (F.col(b) * den >= F.col(a) * num) & (F.col(a) * den >= F.col(b) * num)
+
+
+def _verified(candidates: DataFrame, distinct: DataFrame, t: float) -> DataFrame:
+    """The candidate pairs (a, b) whose Jaccard similarity is at least ``t``."""
     num, den = _ratio(t)
-    size_ok = (F.col("nb") * den >= F.col("na") * num) & (F.col("na") * den >= F.col("nb") * num)
-    candidates = a.join(b, "shingle").where((F.col("a") < F.col("b")) & size_ok).select("a", "b").distinct()
     sets = distinct.select("set_id", "shingles", "n")
     pairs = (
         candidates.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("sa"), F.col("n").alias("na")), "a")
@@ -95,6 +96,46 @@ def set_links(distinct: DataFrame, t: float = THRESHOLD) -> DataFrame:
     return pairs.where(inter * den >= union * num).select("a", "b")
 
 
+def set_links(distinct: DataFrame, t: float = THRESHOLD) -> DataFrame:
+    """All pairs of distinct sets (a < b) with Jaccard >= t, found exactly."""
+    prefix = _prefix_tokens(distinct, t)
+    a = prefix.select(F.col("set_id").alias("a"), F.col("n").alias("na"), "shingle")
+    b = prefix.select(F.col("set_id").alias("b"), F.col("n").alias("nb"), "shingle")
+    candidates = a.join(b, "shingle").where((F.col("a") < F.col("b")) & _sizes_fit("na", "nb", t)).select("a", "b").distinct()
+    return _verified(candidates, distinct, t)
+
+
+def pairs_with_first(prefix: DataFrame, t: float) -> DataFrame:
+    """Each set with the first one that shares a prefix shingle with it."""
+    first = F.min(F.struct(F.col("set_id").alias("a"), F.col("n").alias("na")))
+    heads = prefix.groupBy("shingle").agg(first.alias("head"), F.count("*").alias("sets")).where("sets > 1").select("shingle", "head.*")
+    joined = prefix.join(heads, "shingle").where((F.col("set_id") != F.col("a")) & _sizes_fit("na", "n", t))
+    return joined.select("a", F.col("set_id").alias("b")).distinct()
+
+
+def pairs_still_apart(prefix: DataFrame, components: DataFrame, t: float) -> DataFrame:
+    """Sets that share a prefix shingle and lie in different components."""
+    placed = prefix.join(components.select(F.col("node").alias("set_id"), "component"), "set_id", "left").withColumn(
+        "component", F.coalesce("component", "set_id"))
+    apart = placed.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    rows = placed.join(apart.select("shingle"), "shingle")
+    a = rows.select(F.col("set_id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"), "shingle")
+    b = rows.select(F.col("set_id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"), "shingle")
+    return a.join(b, "shingle").where((F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & _sizes_fit("na", "nb", t)).select("a", "b").distinct()
+
+
+def connecting_links(spark: SparkSession, distinct: DataFrame, t: float = THRESHOLD) -> DataFrame:
+    """Links that connect the same sets as all of :func:`set_links` do.
+
+    Variants of one template mostly resemble the first of them, so each is
+    compared with that one, and with each other only where this leaves them
+    apart.  Ten times the variants then cost about ten times the pairs.
+    """
+    prefix = _written(spark, _prefix_tokens(distinct, t), "prefixes")
+    first = _written(spark, _verified(pairs_with_first(prefix, t), distinct, t), "links")
+    return first.unionByName(_verified(pairs_still_apart(prefix, connected_components(first, "a", "b"), t), distinct, t))
+
+
 def _written(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     # Computed once and read back: later steps read it several times.
     return spark.read.parquet(snapshot(df, spark, purpose))
@@ -130,7 +171,7 @@ def duplicate_groups(spark: SparkSession, postings: DataFrame, t: float = THRESH
     """Postings in groups of two or more linked by near-identical
     descriptions (transitively), with the group's least member and size."""
     members, distinct = shingled(spark, postings)
-    links = set_links(distinct, t)
+    links = connecting_links(spark, distinct, t)
     # Vertices are named by their set's least member key, unique per set.
     vid = distinct.select("set_id", F.col("least").alias("vid"))
     named = (
