@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from jobsignal.functions.parsing import epoch_to_timestamp as _epoch_col
 from jobsignal.functions.parsing import parse_tags as parse_tags_col
 from jobsignal.functions.text import clean_description as clean_description_col
-from jobsignal.operators import analytics, demand, learned, openings, quality, report, reports, reviews, rule_changes, similarity, terms
+from jobsignal.operators import analytics, demand, learned, learning_path, openings, quality, report, reports, reviews, rule_changes, similarity, terms
 from jobsignal.operators import dedup as dedup_ops
 from jobsignal.operators import feeds, labels
 from jobsignal.plans.silver import (
@@ -27,6 +27,7 @@ from jobsignal.plans.silver import (
     silver_snapshot,
 )
 from jobsignal.session import configure
+from jobsignal.plans import history
 from jobsignal.plans import warehouse as warehouse_jobs
 from jobsignal.sources.tables import new_scratch_folder, overwrite_table, read_bronze, read_table, snapshot
 from jobsignal.vocabulary import DEFAULT_VOCABULARY
@@ -454,3 +455,16 @@ def rule_change_impact(spark: SparkSession, root: str, terms_by_label: dict[str,
     both = spark.read.parquet(snapshot(rule_changes.relabelled(_labelled(spark, root), added), spark, "relabelled"))
     overwrite_table(both.where("old_label <> new_label"), target, "moved_postings")
     return rule_changes.rule_change_impact(both)
+
+
+def skill_learning_path(spark: SparkSession, root: str) -> DataFrame:
+    """For each domain, the order in which to learn skills so that early steps
+    already cover all skills of many postings."""
+    return learning_path.skill_learning_path(_labelled(spark, root))
+
+
+def gold_history(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Gold as it stood after each load date, kept in the table ``gold_history``
+    of ``warehouse`` (default: a new folder under the shared scratch root)."""
+    sightings = _sightings(spark, root)
+    return history.keep_gold_history(spark, sightings, warehouse or new_scratch_folder(spark, "gold-history"))
