@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobsignal.llm import exact_dedup, jobs, mixing, near_dedup, packing, quality_rules
 from jobsignal.llm.documents import read_documents, stored
 from jobsignal.llm.encoding import tokenizer_spec
+from jobsignal.sources.tables import remove_scratch, scratch_count
 
 
 def reject_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +48,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``."""
-    docs = read_documents(spark, sf_dir)
+    """Apply all stages to the table ``documents``.
+
+    An empty table, or one whose documents are all rejected, gives no sequences.
+    Only the latest stage's result is kept in scratch storage.
+    """
+    docs, before = read_documents(spark, sf_dir), scratch_count()
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        remove_scratch(before, -1)
     return docs

@@ -7,7 +7,9 @@ cascades: title rules, then skill signals, then tag rules, then a default.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsignal.functions import rules
@@ -23,6 +25,21 @@ def with_matching_text(postings: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULA
     )
 
 
+# These hold a hundred patterns and more: building them takes longer than planning a small job.
+@cache
+def _skill_column(vocab: Vocabulary) -> Column:
+    return rules.skill_array(F.col("matching_text"), vocab, lowered=F.col("_folded"))
+
+
+@cache
+def _label_columns(vocab: Vocabulary) -> tuple[Column, Column, Column, Column]:
+    """Domain and its stage, broad field and its stage."""
+    title = rule_text(F.col("title"), vocab.invisible_chars)
+    tags = rule_text(join_tags(F.col("tags")), vocab.invisible_chars)
+    return (*rules.cascade_columns(title, tags, F.col("skills"), vocab.domain),
+            *rules.cascade_columns(title, tags, F.col("skills"), vocab.broad_field))
+
+
 def with_skills(postings: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY, keep_text: bool = False) -> DataFrame:
     """Add ``skills``: dictionary skills found in the matching text.
 
@@ -33,7 +50,7 @@ def with_skills(postings: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY, kee
     staged = (
         postings.withColumn("matching_text", text)
         .withColumn("_folded", rules.folded_lower(F.col("matching_text")))
-        .withColumn("_found", rules.skill_array(F.col("matching_text"), vocab, lowered=F.col("_folded")))
+        .withColumn("_found", _skill_column(vocab))
     )
     gated = rules.gated_skill(F.col("matching_text"), F.col("_found"), vocab, lowered=F.col("_folded"))
     out = staged.withColumn(
@@ -47,10 +64,7 @@ def with_skills(postings: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY, kee
 def with_labels(postings: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULARY, with_stages: bool = False) -> DataFrame:
     """Add ``domain`` and ``broad_field`` (and, on request, the deciding stages)
     from title, tags and the ``skills`` column."""
-    title = rule_text(F.col("title"), vocab.invisible_chars)
-    tags = rule_text(join_tags(F.col("tags")), vocab.invisible_chars)
-    domain, domain_stage = rules.cascade_columns(title, tags, F.col("skills"), vocab.domain)
-    field, field_stage = rules.cascade_columns(title, tags, F.col("skills"), vocab.broad_field)
+    domain, domain_stage, field, field_stage = _label_columns(vocab)
     cols = {"domain": domain, "broad_field": field}
     if with_stages:
         cols.update({"domain_stage": domain_stage, "broad_field_stage": field_stage})

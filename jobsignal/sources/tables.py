@@ -188,9 +188,27 @@ def table_version(spark: SparkSession, paths: list[str]) -> tuple[tuple[str, int
 _CREATED: list[tuple[SparkSession, str]] = []
 
 
+def scratch_count() -> int:
+    """How many scratch folders this process has written and not yet removed."""
+    return len(_CREATED)
+
+
+def remove_scratch(first: int, last: int | None = None) -> None:
+    """Delete scratch folders that this process wrote, by the order of writing.
+
+    For long jobs: what a stage wrote is of no use once its result is stored.
+    """
+    gone, _CREATED[first:last] = _CREATED[first:last], []
+    _delete(gone)
+
+
 def _remove_created() -> None:
     """Delete the scratch folders this process wrote, and only those."""
-    for spark, path in _CREATED:
+    _delete(_CREATED)
+
+
+def _delete(created: list[tuple[SparkSession, str]]) -> None:
+    for spark, path in created:
         try:
             jvm = spark.sparkContext._jvm
             p = jvm.org.apache.hadoop.fs.Path(path)

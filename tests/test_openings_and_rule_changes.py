@@ -55,17 +55,18 @@ def test_reconciliation_counts_missing_and_repeated_rows(spark, tmp_path):
         folder = tmp_path / "landing" / "source=arbeitnow" / f"ingestion_date={day}"
         folder.mkdir(parents=True)
         (folder / "part.jsonl").write_text(text)
+    (tmp_path / "landing" / "source=arbeitnow" / "ingestion_date=2026-03-03" / "zero.jsonl").touch()
     incremental_ingest(spark, landing, root, str(tmp_path / "cp"), "arbeitnow")
 
     def counts():
-        rows = landing_reconciliation(spark, landing, root, "arbeitnow").orderBy("ingestion_date").collect()
+        rows = landing_reconciliation(spark, landing, root, "arbeitnow").orderBy("ingestion_date", "file_name").collect()
         return [tuple(r)[3:] for r in rows]
 
-    assert counts() == [(4, 1, 1, 2, 0, 0), (1, 0, 0, 1, 0, 0)]
+    assert counts() == [(4, 1, 1, 2, 0, 0), (1, 0, 0, 1, 0, 0), (0, 0, 0, 0, 0, 0)]
     assert [(r.line_no, r.line) for r in rejected_lines(spark, root, "arbeitnow").collect()] == [(2, '{"slug"')]
     append_table(read_bronze(spark, root, "arbeitnow").where(F.col("slug") == "c"), root, "paged_sightings")
     _land_late(tmp_path)
-    assert counts() == [(4, 1, 1, 2, 0, 0), (1, 0, 0, 2, 0, 1), (1, 0, 0, 0, 1, 0)]
+    assert counts() == [(4, 1, 1, 2, 0, 0), (1, 0, 0, 2, 0, 1), (0, 0, 0, 0, 0, 0), (1, 0, 0, 0, 1, 0)]
 
 
 def _land_late(tmp_path):
