@@ -51,12 +51,23 @@ def complete_writes(spark: SparkSession, root: str, name: str) -> list[str]:
     return folders[last_full:]
 
 
+# Of complete folders, which never change: looking into a file takes a job of its own.
+_SCHEMAS: dict[str, StructType] = {}
+
+
+def _schema(spark: SparkSession, path: str) -> StructType:
+    if path not in _SCHEMAS:
+        _SCHEMAS[path] = spark.read.load(path).schema
+    return _SCHEMAS[path]
+
+
 def _write(df: DataFrame, root: str, name: str, kind: str, tag: str) -> int:
     before = complete_writes(df.sparkSession, root, name)
     number = int(before[-1].split("-")[0]) + 1 if before else 1
     folder = f"{number:08d}-{kind}-{uuid.uuid4().hex[:12]}" + f"-{tag}" * bool(tag)
-    written = Observation()
-    df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").save(f"{root.rstrip('/')}/{name}/{folder}")
+    path, written = f"{root.rstrip('/')}/{name}/{folder}", Observation()
+    df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").save(path)
+    _SCHEMAS[path] = df.schema
     return written.get["rows"]
 
 
@@ -105,9 +116,9 @@ def read_table(spark: SparkSession, root: str, name: str, loads: list[str] | Non
     earlier = [table_path(root, name)] * _rows_before_loads(spark, root, name, folders)
     at = {folder: f"{root.rstrip('/')}/{name}/{folder}" for folder in folders}
     # The newest load has all columns that came up since the first one.
-    frames = [*[spark.read.parquet(p) for p in earlier], *[spark.read.load(at[f]) for f in dict.fromkeys((folders[0], folders[-1]))]]
+    schemas = [*[spark.read.parquet(p).schema for p in earlier], _schema(spark, at[folders[0]]), _schema(spark, at[folders[-1]])]
     fields = {}
-    for field in [field for frame in frames for field in frame.schema.fields]:
+    for field in [field for schema in schemas for field in schema.fields]:
         fields.setdefault(field.name.lower(), field)
     reader = spark.read.schema(StructType(list(fields.values())))
     parts = [reader.parquet(*earlier)] if earlier and (loads is None or EARLIER in loads) else []
