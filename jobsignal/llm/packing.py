@@ -94,16 +94,18 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
 def pack_group(frame: pd.DataFrame, capacity: int) -> pd.DataFrame:
     """Pack one group and mark what it should exchange with other groups.
 
-    At the lower bound only the emptiest sequence is left ``open``; above it
-    all sequences with free places are.
+    The emptiest sequences are left ``open``, until their free places would hold
+    one sequence more than the packing lies above its lower bound.  What a group
+    hands on thus follows its gap, not its size, and so few rounds are needed
+    however many groups there are.
     """
     frame = frame.sort_values("uid", ignore_index=True)
     lengths = frame["length"].to_numpy()
     bins, offsets, free = best_fit_decreasing(lengths, capacity)
-    if len(free) > fewest_sequences(lengths, capacity):
-        open_ = free > 0
-    else:
-        open_ = (np.arange(len(free)) == free.argmax()) & (free > 0)
+    emptiest, open_ = np.argsort(-free, kind="stable"), np.zeros(len(free), bool)
+    room = capacity * (len(free) - fewest_sequences(lengths, capacity) + 1)
+    open_[emptiest[: np.searchsorted(np.cumsum(free[emptiest]), room) + 1]] = True
+    open_ &= free > 0
     return frame.assign(sequence=bins, offset=offsets, open=open_[bins])
 
 

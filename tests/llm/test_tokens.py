@@ -132,6 +132,20 @@ def test_groups_exchange_while_it_saves_sequences(spark):
     assert len(used) <= 63  # 64 if both groups keep their first packing
 
 
+def test_more_groups_need_hardly_more_rounds(spark, monkeypatch):
+    rounds, stored = [], packing.stored
+    monkeypatch.setattr(packing, "stored", lambda df, purpose: rounds.append(purpose) or stored(df, purpose))
+    needed = []
+    for groups in (5, 40):
+        rounds.clear()
+        lengths = np.clip(np.random.default_rng(groups).lognormal(6, 0.8, 1000 * groups).astype(int) % 1024, 1, 1023).tolist()
+        rows = packing.pack_pieces(spark.createDataFrame(list(enumerate(lengths)), "uid long, length long"), 1024, 1000).collect()
+        assert sorted(r.uid for r in rows) == list(range(len(lengths)))
+        assert len({r.sequence_id for r in rows}) <= 1.01 * packing.fewest_sequences(np.array(lengths), 1024) + 1
+        needed.append(len(rounds))
+    assert needed[1] <= needed[0] + 4
+
+
 def test_odd_rows(odd_docs, no_docs, spec):
     assert token_files.token_file_round_trip(no_docs, spec).count() == packing.pack_documents(no_docs, spec).count() == 0
     read = token_files.token_file_round_trip(odd_docs, spec).collect()
