@@ -7,8 +7,6 @@ cascades: title rules, then skill signals, then tag rules, then a default.
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,13 +23,10 @@ def with_matching_text(postings: DataFrame, vocab: Vocabulary = DEFAULT_VOCABULA
     )
 
 
-# These hold a hundred patterns and more: building them takes longer than planning a small job.
-@cache
 def _skill_column(vocab: Vocabulary) -> Column:
     return rules.skill_array(F.col("matching_text"), vocab, lowered=F.col("_folded"))
 
 
-@cache
 def _label_columns(vocab: Vocabulary) -> tuple[Column, Column, Column, Column]:
     """Domain and its stage, broad field and its stage."""
     title = rule_text(F.col("title"), vocab.invisible_chars)
