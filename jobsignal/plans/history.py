@@ -14,7 +14,7 @@ from jobsignal.operators.feeds import KEY_COLUMNS
 from jobsignal.operators.labels import explode_skills
 from jobsignal.plans.merge import load_sightings, pending_loads
 from jobsignal.plans.silver import label_postings
-from jobsignal.sources.tables import append_table, is_written, read_table, snapshot
+from jobsignal.sources.tables import append_table, few_rows, is_written, read_table, snapshot
 from jobsignal.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 CONTENTS, HISTORY, MERGED, GOLD = "dated_contents", "posting_history", "history_loads", "gold_history"
@@ -67,7 +67,7 @@ def merge_history(spark: SparkSession, warehouse: str, vocab: Vocabulary = DEFAU
     revision = read_table(spark, warehouse, HISTORY).agg(F.max("revision")).first()[0] or 0 if is_written(spark, warehouse, HISTORY) else 0
     append_table(labelled.select(*HISTORY_COLUMNS, F.lit(revision + 1).alias("revision")), warehouse, HISTORY)
     names = [(source, load) for source, own in loads.items() for load in own]
-    append_table(spark.createDataFrame(names, "source string, load string").coalesce(1), warehouse, MERGED)
+    append_table(few_rows(spark, names, "source string, load string"), warehouse, MERGED)
 
 
 def posting_history(spark: SparkSession, warehouse: str) -> DataFrame:
