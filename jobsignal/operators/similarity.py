@@ -36,12 +36,17 @@ WORD_PATTERN = r"[\p{L}\p{N}]+"
 
 
 def shingle_sets(postings: DataFrame, text: str = "description_clean", k: int = SHINGLE_WORDS) -> DataFrame:
-    """(source, job_id, shingles) for postings with at least ``k`` words."""
+    """(source, job_id, shingles) for postings with at least ``k`` words.
+
+    A shingle is the 64-bit hash of its words, a fifth of their length or less.
+    Two sets of 1,000 shingles have a chance of about one in 10**13 to share a hash
+    without sharing the words.
+    """
     words = F.regexp_extract_all(F.lower(F.col(text)), F.lit(WORD_PATTERN), 0)
     docs = postings.select(*KEY_COLUMNS, words.alias("w")).where(F.size("w") >= k)
     shingles = F.array_distinct(F.transform(
         F.sequence(F.lit(0), F.size("w") - k),
-        lambda i: F.array_join(F.slice(F.col("w"), i + 1, k), " "),
+        lambda i: F.xxhash64(F.slice(F.col("w"), i + 1, k)),
     ))
     return docs.select(*KEY_COLUMNS, F.array_sort(shingles).alias("shingles"))
 
@@ -49,7 +54,7 @@ def shingle_sets(postings: DataFrame, text: str = "description_clean", k: int =
 def collapse_identical(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(members, distinct): each posting's set id, and each distinct set with
     its size, multiplicity and least member key."""
-    keyed = sets.withColumn("set_id", F.sha2(F.array_join("shingles", "\u0001"), 256))
+    keyed = sets.withColumn("set_id", F.sha2(F.array_join(F.col("shingles").cast("array<string>"), " "), 256))
     members = keyed.select(*KEY_COLUMNS, "set_id")
     distinct = keyed.groupBy("set_id").agg(
         F.first("shingles").alias("shingles"),

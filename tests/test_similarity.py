@@ -62,3 +62,9 @@ def test_only_reviewed_labels_count_as_reviewed(spark):
     df = spark.createDataFrame(rows, "source string, job_id string, text string, label string, weight double")
     got = {r.label: (r.reviewed, r.recall) for r in learned.held_out_accuracy(df, "job", num_features=64, max_iter=5).collect()}
     assert got == {"baker": (4, pytest.approx(1)), "developer": (4, pytest.approx(1))}
+
+
+def test_shingles_take_eight_bytes_each(spark):
+    sets = similarity.shingle_sets(frame(spark, ["one two three four five six", "one two three four five six", "one two three"]))
+    assert dict(sets.dtypes)["shingles"] == "array<bigint>"
+    assert sorted(len(set(r.shingles)) for r in sets.collect()) == [2, 2]
