@@ -54,7 +54,7 @@ def shingle_sets(postings: DataFrame, text: str = "description_clean", k: int =
 def collapse_identical(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(members, distinct): each posting's set id, and each distinct set with
     its size, multiplicity and least member key."""
-    keyed = sets.withColumn("set_id", F.sha2(F.array_join(F.col("shingles").cast("array<string>"), " "), 256))
+    keyed = sets.withColumn("set_id", F.unhex(F.md5(F.array_join(F.col("shingles").cast("array<string>"), " "))))
     members = keyed.select(*KEY_COLUMNS, "set_id")
     distinct = keyed.groupBy("set_id").agg(
         F.first("shingles").alias("shingles"),
