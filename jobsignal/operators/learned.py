@@ -10,7 +10,7 @@ stage: training aggregates gradients across partitions, scoring is a map.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StopWordsRemover, StringIndexer
 from pyspark.ml.functions import vector_to_array
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from jobsignal.functions.text import matching_text
 from jobsignal.operators.feeds import KEY_COLUMNS
 from jobsignal.operators.reviews import review_consensus
+from jobsignal.sources.tables import snapshot
 from jobsignal.vocabulary import DEFAULT_VOCABULARY, Cascade, Vocabulary
 
 REVIEW_WEIGHT = 5.0
@@ -46,27 +47,38 @@ def training_rows(labelled: DataFrame, reviews: DataFrame, kind: str, cascade: C
     ).where(F.col("label").isNotNull())
 
 
-def label_pipeline(num_features: int = 1 << 16, max_iter: int = 20, reg: float = 0.01) -> Pipeline:
-    return Pipeline(stages=[
-        StringIndexer(inputCol="label", outputCol="y", handleInvalid="skip"),
+def term_stages(num_features: int = 1 << 16) -> list[Transformer]:
+    """From ``text`` to hashed term frequencies ``tf``; nothing is learned here."""
+    return [
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
         StopWordsRemover(inputCol="tokens", outputCol="words",
                          stopWords=StopWordsRemover.loadDefaultStopWords("english")
                          + StopWordsRemover.loadDefaultStopWords("german")),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
+    ]
+
+
+def label_stages(max_iter: int = 20, reg: float = 0.01) -> list[Estimator]:
+    """What is learned from ``tf``, ``label`` and ``weight``."""
+    return [
+        StringIndexer(inputCol="label", outputCol="y", handleInvalid="skip"),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
         LogisticRegression(featuresCol="features", labelCol="y", weightCol="weight", maxIter=max_iter,
                            regParam=reg, family="multinomial", tol=1e-4),
-    ])
+    ]
 
 
-def train(rows: DataFrame, **params) -> PipelineModel:
-    """Fit on labelled rows; the returned model scores text alone (the label
-    indexer is dropped, its labels decode the prediction)."""
-    model = label_pipeline(**params).fit(rows)
-    labels = model.stages[0].labels
-    return PipelineModel(stages=[*model.stages[1:], IndexToString(inputCol="prediction", outputCol="suggested",
-                                                                   labels=labels)])
+def train_on_terms(terms: DataFrame, **params) -> PipelineModel:
+    """Fit on labelled term frequencies; the returned model scores ``tf`` alone (the
+    label indexer is dropped, its labels decode the prediction)."""
+    indexer, *model = Pipeline(stages=label_stages(**params)).fit(terms).stages
+    return PipelineModel(stages=[*model, IndexToString(inputCol="prediction", outputCol="suggested", labels=indexer.labels)])
+
+
+def train(rows: DataFrame, num_features: int = 1 << 16, **params) -> PipelineModel:
+    """Fit on labelled rows; the returned model scores text alone."""
+    terms = PipelineModel(stages=term_stages(num_features))
+    return PipelineModel(stages=[terms, train_on_terms(terms.transform(rows), **params)])
 
 
 def suggest(model: PipelineModel, labelled: DataFrame, kind: str, cascade: Cascade,
@@ -81,23 +93,28 @@ def suggest(model: PipelineModel, labelled: DataFrame, kind: str, cascade: Casca
     )
 
 
-def held_out_accuracy(rows: DataFrame, kind: str, folds: int = 3, **params) -> DataFrame:
+def held_out_accuracy(rows: DataFrame, kind: str, folds: int = 3, num_features: int = 1 << 16, **params) -> DataFrame:
     """Per label, precision and recall of suggestions on postings held out
     of training: rows are split into ``folds`` by a hash of the posting key,
     one model is trained per fold on the others and scores its fold.  Only
-    hand-checked labels count; labels that rules gave serve training alone."""
-    keyed = rows.withColumn("_fold", F.pmod(F.xxhash64(*KEY_COLUMNS), F.lit(folds)))
+    hand-checked labels count; labels that rules gave serve training alone.
+
+    Texts are split into words once; every fold reads the written term frequencies."""
+    spark = rows.sparkSession
+    terms = PipelineModel(stages=term_stages(num_features)).transform(rows).select(
+        "tf", "label", "weight", F.pmod(F.xxhash64(*KEY_COLUMNS), F.lit(folds)).alias("_fold"))
+    keyed = spark.read.schema(terms.schema).parquet(snapshot(terms, spark, f"terms-{kind}"))
     scored = None
     for k in range(folds):
         train_rows = keyed.where(F.col("_fold") != k)
         if train_rows.select("label").distinct().limit(2).count() < 2:
             continue
-        part = train(train_rows, **params).transform(
+        part = train_on_terms(train_rows, **params).transform(
             keyed.where((F.col("_fold") == k) & (F.col("weight") == REVIEW_WEIGHT))).select(
             "label", "suggested")
         scored = part if scored is None else scored.unionByName(part)
     if scored is None:
-        return rows.sparkSession.createDataFrame(
+        return spark.createDataFrame(
             [], "label_kind string, label string, reviewed bigint, predicted bigint, agreed bigint, "
                 "precision double, recall double")
     truth = scored.groupBy("label").agg(F.count("*").alias("reviewed"),

@@ -400,21 +400,10 @@ def learned_label_accuracy(spark: SparkSession, root: str) -> DataFrame:
     kind and label, so a team can judge them before acting on them."""
     labelled = _labelled(spark, root)
     reviews = read_table(spark, root, "reviewed_labels")
-    parts = []
-    for kind in ("domain", "broad_field"):
-        cascade = getattr(DEFAULT_VOCABULARY, kind)
-        rows = learned.training_rows(labelled, reviews, kind, cascade)
-        parts.append(_written_rows(spark, rows, kind))
-    out = None
-    for kind, rows in zip(("domain", "broad_field"), parts):
-        acc = learned.held_out_accuracy(rows, kind)
-        out = acc if out is None else out.unionByName(acc)
-    return out
-
-
-def _written_rows(spark: SparkSession, rows: DataFrame, kind: str) -> DataFrame:
-    # Every fold reads the training rows again: write them once.
-    return spark.read.parquet(snapshot(rows, spark, f"training-{kind}"))
+    domain, field = (
+        learned.held_out_accuracy(learned.training_rows(labelled, reviews, kind, getattr(DEFAULT_VOCABULARY, kind)), kind)
+        for kind in ("domain", "broad_field"))
+    return domain.unionByName(field)
 
 
 def table_row_counts(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobsignal.operators import learned, similarity
 
@@ -68,3 +69,17 @@ def test_shingles_take_eight_bytes_each(spark):
     sets = similarity.shingle_sets(frame(spark, ["one two three four five six", "one two three four five six", "one two three"]))
     assert dict(sets.dtypes)["shingles"] == "array<bigint>"
     assert sorted(len(set(r.shingles)) for r in sets.collect()) == [2, 2]
+
+
+def test_held_out_accuracy_reads_each_text_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def text(k):
+        seen.add(1)
+        return ("bread oven flour", "code server deploy")[k % 2]
+
+    rows = spark.range(40).select(
+        F.lit("a").alias("source"), F.col("id").cast("string").alias("job_id"), F.udf(text)("id").alias("text"),
+        F.when(F.col("id") % 2 == 0, "baker").otherwise("developer").alias("label"), F.lit(5.0).alias("weight"))
+    assert learned.held_out_accuracy(rows, "job", num_features=64, max_iter=2).count() == 2
+    assert seen.value == 40
