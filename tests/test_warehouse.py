@@ -7,7 +7,7 @@ import pytest
 
 from jobsignal.plans import daily, merge, refresh
 from jobsignal.plans.warehouse import GOLD_TABLES, SILVER_TABLES, build_gold, build_silver, gold_long_form, warehouse_report
-from jobsignal.sources.tables import append_table, complete_writes, overwrite_table, read_bronze, read_table, register_tables
+from jobsignal.sources.tables import append_table, complete_writes, few_rows, overwrite_table, read_bronze, read_table, register_tables
 
 
 def land(root, source, day, name, records):
@@ -90,3 +90,10 @@ def test_daily_runs_log_what_they_did_and_resume(spark, tmp_path, monkeypatch):
     # Written by hand: two tables of postings, two of mentions.
     assert "('domain_summary', 'other/uncategorized', None, None, 2)" in rows(gold_long_form(spark, root))
     assert "('skill_demand_by_domain', 'data analyst', 'SQL', 'language', 1)" in rows(gold_long_form(spark, root))
+
+
+def test_few_rows_need_no_python_process(spark):
+    rows = [(dt.date(2026, 1, 2), "a", 1, None), (dt.date(2026, 1, 3), "b", 2, None)]
+    df = few_rows(spark, rows, "day date, source string, n long, load string")
+    assert [tuple(r) for r in df.collect()] == rows
+    assert "LocalTableScan" in df._jdf.queryExecution().executedPlan().toString()
