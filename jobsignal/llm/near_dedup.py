@@ -14,9 +14,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from jobsignal.llm.documents import row_key, stored, take_copies
 from jobsignal.llm.shingles import mix, numbered, shingle_counts
@@ -102,7 +101,9 @@ def sign_documents(docs: DataFrame, width: int, bands: int, rows_per_band: int)
             for start in range(0, len(batch), 128):
                 part = batch.iloc[start : start + 128]
                 sets, counts = zip(*shingle_counts(part["text"].tolist(), width), strict=True)
-                signatures = dart_signatures(list(sets), 2 * size, [c.astype(float) for c in counts])
+                weights = [c.astype(float) for c in counts]
+                # The darts of a few texts stay in the processor's cache.
+                signatures = np.concatenate([dart_signatures(list(sets[k : k + 16]), 2 * size, weights[k : k + 16]) for k in range(0, len(part), 16)])
                 bits = np.zeros((len(part), SKETCH_BITS, -(-2 * size // 64) * 64), bool)
                 for k in range(SKETCH_BITS):
                     bits[:, k, : 2 * size] = signatures >> np.uint64(k) & np.uint64(1)
@@ -119,17 +120,14 @@ def sign_documents(docs: DataFrame, width: int, bands: int, rows_per_band: int)
     return texts.mapInPandas(sign, "doc_id long, row_key long, shingles binary, n_shingles long, bands array<long>, sketch array<long>")
 
 
-@F.pandas_udf(DoubleType())
-def jaccard(left: pd.Series, right: pd.Series) -> pd.Series:
-    """Similarity of two sets, each the bytes of sorted 64-bit hashes."""
-    out = []
-    for a, b in zip(left, right, strict=True):
-        x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-        both = np.concatenate([x, y])
-        both.sort(kind="stable")
-        shared = int((both[1:] == both[:-1]).sum())
-        out.append(shared / max(1, len(both) - shared))
-    return pd.Series(out, dtype="float64")
+def alike(left: str, right: str, similarity: float) -> Column:
+    """Whether two sets, arrays of distinct hashes, have at least this Jaccard similarity.
+
+    The common hashes that this takes follow from the sizes, so they are counted only once.
+    """
+    total = F.size(left) + F.size(right)
+    near = F.round(total * similarity / (1 + similarity))
+    return F.size(F.array_intersect(left, right)) >= F.when(near / (total - near) >= similarity, near).otherwise(near + 1)
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, bands: int = 36, rows_per_band: int = 7) -> DataFrame:
@@ -165,20 +163,20 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, ba
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [numbered(*s).tobytes() for s in shingle_counts(batch["text"].tolist(), width)]
+            found = [numbered(*s).view(np.int64) for s in shingle_counts(batch["text"].tolist(), width)]
             yield pd.DataFrame({"row": batch["row"], "set": found})
 
     # Only texts that share a band are read again.
     compared = signed.join(shared.select("row").distinct(), "row").select("doc_id", "row_key", "row")
     keyed = docs.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("k1"), row_key().alias("row_key"), F.coalesce("text", F.lit("")).alias("text"))
     texts = keyed.join(compared.withColumn("k1", F.coalesce("doc_id", F.lit(-(2**63)))), ["k1", "row_key"]).select("row", "text")
-    elements = stored(texts.mapInPandas(sets, "row long, set binary").dropDuplicates(["row"]), "shingle-sets")
+    elements = stored(texts.mapInPandas(sets, "row long, set array<long>").dropDuplicates(["row"]), "shingle-sets")
 
     def links(pairs: DataFrame) -> DataFrame:
         left = elements.select(F.col("row").alias("a"), F.col("set").alias("set_a"))
         right = elements.select(F.col("row").alias("b"), F.col("set").alias("set_b"))
         scored = pairs.join(left, "a").join(right, "b")
-        return scored.where(jaccard("set_a", "set_b") >= similarity).select("a", "b")
+        return scored.where(alike("set_a", "set_b", similarity)).select(*pairs.columns)
 
     first = stored(links(shared.where("head != row").select(F.col("head").alias("a"), F.col("row").alias("b")).distinct()), "links")
     groups = connected_components(first, "a", "b")
@@ -198,12 +196,13 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, ba
         f" AND least(l.n_shingles, r.n_shingles) >= {similarity} * greatest(l.n_shingles, r.n_shingles)"
         f" AND {other_values} <= {most_values}"
         " AND filter(l.bands, (x, i) -> x = r.bands[i])[0] = l.band"  # once, in the first band that both share
-    )).select(F.col("l.row").alias("a"), F.col("r.row").alias("b"))
-    more = stored(links(rest), "more-links")
-    groups = connected_components(first.unionByName(more), "a", "b")
+    )).select(F.col("l.row").alias("a"), F.col("r.row").alias("b"), F.col("l.component").alias("group_a"), F.col("r.component").alias("group_b"))
+    # These links join whole groups, so the links within them are not followed again.
+    joined = connected_components(links(rest), "group_a", "group_b").select(F.col("node").alias("component"), F.col("component").alias("whole"))
 
     copies = signed.join(classes.withColumnRenamed("row", "first"), "shingles").select("doc_id", "row_key", "row", "first", "copy_id")
     members = copies.join(groups.select(F.col("node").alias("first"), "component"), "first", "left").withColumn("component", F.coalesce("component", "first"))
+    members = members.join(joined, "component", "left").withColumn("component", F.coalesce("whole", "component")).drop("whole")
     members = stored(members, "members")
     kept = members.groupBy("component").agg(F.min(rank).alias("best"))
     return members.join(kept, "component").select("doc_id", "row_key", F.col("best.doc_id").alias("group_id"), "copy_id", (F.col("row") == F.col("best.row")).alias("kept"))

@@ -34,10 +34,11 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     while state != (state := _state(edges)) and state[0]:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
-        moved = large.join(lowest, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = _stored(moved.unionByName(lowest.select("u", F.col("m").alias("v"))).distinct())
+        # A node itself moves with its least neighbour, the other neighbours move alone.
+        small = large.join(lowest, "u").select(F.when(F.col("v") > F.col("m"), F.col("v")).otherwise(F.col("u")).alias("u"), F.col("m").alias("v"))
+        edges = _stored(small.distinct())
     leaves = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
     roots = edges.select("v").unionByName(loops.join(edges, "u", "left_anti").select(F.col("u").alias("v"))).distinct()
     return leaves.unionByName(roots.select(F.col("v").alias("node"), F.col("v").alias("component")))

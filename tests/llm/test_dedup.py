@@ -94,3 +94,11 @@ def test_signatures_of_sizes_from_none_to_many():
     assert abs((signatures[2] == signatures[3]).mean() - 0.8) < 0.05
     alone = near_dedup.dart_signatures([items[:1000]], 2000)
     assert (alone[0] == signatures[3]).all()
+
+
+def test_sets_are_alike_from_the_exact_similarity_on(spark):
+    pairs = [(list(range(a)), list(range(a - shared, a - shared + b))) for a in range(1, 13) for b in range(1, 13) for shared in range(min(a, b) + 1)]
+    frame = spark.createDataFrame(pairs, "x array<long>, y array<long>")
+    for similarity in (0.5, 0.8, 0.97, 1.0):
+        for r in frame.select("x", "y", near_dedup.alike("x", "y", similarity).alias("near")).collect():
+            assert r.near == (len({*r.x} & {*r.y}) / len({*r.x} | {*r.y}) >= similarity)
