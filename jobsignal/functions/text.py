@@ -1,19 +1,16 @@
 """Column functions for posting text: HTML stripping, entity decoding and the
 text that the skill and label rules search.
 
-Everything here is a native Spark expression except entity decoding, which has
-no built-in equivalent (HTML5 defines 2,231 named references, references
-without a semicolon and code-point replacement rules); it runs as an
-Arrow-batched pandas UDF over :func:`html.unescape`.
+All of it is native Spark expressions, so no text leaves the JVM.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+import html
+from html.entities import html5, name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
 
 from jobsignal.vocabulary import DEFAULT_VOCABULARY
 
@@ -33,19 +30,51 @@ def strip_html(col: Column | str) -> Column:
     return F.trim(F.regexp_replace(c, TAG_PATTERN, " "))
 
 
-def _entity_decoder():
-    # Built inside a function so the UDF body is shipped by value: Python
-    # workers need only the standard library, not this package.
-    def decode(s: pd.Series) -> pd.Series:
-        import html as _html
+# Named references, those of everyday texts first: a lookup goes through them in order.
+NAMED = {k: html5[k] for k in sorted(html5, key=lambda k: (k.rstrip(";") not in name2codepoint, len(k)))}
+WITHOUT_SEMICOLON = "|".join(sorted((k for k in html5 if not k.endswith(";")), key=len, reverse=True))
+# Numbers of controls and noncharacters that stand for another character or for none.
+REPLACED = {
+    str(n): html.unescape(f"&#{n};")
+    for n in (*range(0xA0), *range(0xFDD0, 0xFDF0), *(plane << 16 | low for plane in range(17) for low in (0xFFFE, 0xFFFF)))
+    if html.unescape(f"&#{n};") != chr(n)
+}
+
+
+def _lookup(table: dict[str, str], key: Column) -> Column:
+    # One literal instead of thousands; no entry has these two control characters.
+    entries = "\x01".join(f"{k}\x02{v}" for k, v in table.items())
+    return F.try_element_at(F.str_to_map(F.lit(entries), F.lit("\x01"), F.lit("\x02")), key)
+
+
+def _numbered_character(reference: Column) -> Column:
+    """The character of ``#38;``, ``#x26`` and the like."""
+    digits = F.regexp_extract(reference, "^#[xX]?0*([0-9a-fA-F]*)", 1)
+    value = F.when(reference.rlike("^#[xX]"), F.conv(digits, 16, 10)).otherwise(F.conv(digits, 10, 10))
+    code = F.when(digits == "", 0).when(F.length(digits) > 8, 0x110000).otherwise(value.cast("long"))
+    # The byte order mark in front keeps one that is meant as a character.
+    character = F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(code), 8, "0"))), "UTF-32")
+    outside = code.between(0xD800, 0xDFFF) | (code > 0x10FFFF)
+    return F.when(outside, "\ufffd").otherwise(F.coalesce(_lookup(REPLACED, code.cast("string")), character))
+
+
+def _decode_start(part: Column) -> Column:
+    """The text after an ampersand, with the reference at its start decoded."""
 
-        return s.map(lambda v: _html.unescape(v) if isinstance(v, str) and "&" in v else v)
+    def replaced(reference: Column, character: Column) -> Column:
+        return F.concat(character, F.substr(part, F.length(reference) + 1))
 
-    return pandas_udf(decode, StringType())
+    number = F.regexp_extract(part, "^#([0-9]+|[xX][0-9a-fA-F]+);?", 0)
+    start = F.substring(part, 1, max(map(len, NAMED)))
+    name, short = F.regexp_extract(start, "^[A-Za-z0-9]+;", 0), F.regexp_extract(start, f"^({WITHOUT_SEMICOLON})", 0)
+    named = F.coalesce(replaced(name, _lookup(NAMED, name)), replaced(short, _lookup(NAMED, short)), F.concat(F.lit("&"), part))
+    return F.when(number != "", replaced(number, _numbered_character(number))).otherwise(named)
 
 
-# Decode HTML character references once (HTML5 rules); null stays null.
-decode_entities = _entity_decoder()
+def decode_entities(col: Column) -> Column:
+    """Decode HTML character references once, as :func:`html.unescape` does; null stays null."""
+    parts = F.transform(F.split(col, "&"), lambda part, k: F.when(k == 0, part).otherwise(_decode_start(part)))
+    return F.array_join(parts, "")
 
 
 def clean_description(col: Column | str) -> Column:
